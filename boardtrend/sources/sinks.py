@@ -41,7 +41,8 @@ def append_new_captures(spark: SparkSession, records: DataFrame, path: str) -> N
     if existing is not None:
         new = records.join(existing.select("capture_id").distinct(), "capture_id", "left_anti")
     new = with_capture_date(new.select(*[f.name for f in HISTORY_SCHEMA.fields]))
-    new = new.repartition("capture_date").sortWithinPartitions("source_id", "captured_at", "row_order")
+    keys = ["capture_date", "source_id", "captured_at", "row_order"]
+    new = new.repartitionByRange(*keys).sortWithinPartitions(*keys)
     new.write.mode("append").partitionBy("capture_date").parquet(path)
 
 
