@@ -68,8 +68,14 @@ EXPECTED_WIDTHS = {
 # Text that joins a unit and its practical-exam subject on practical boards.
 PRACTICAL_UNIT_FORMAT = "%s (실기: %s)"
 
-_EMPTY = F.lit("")
-_NULL = F.lit(None).cast("string")
+
+
+def _empty() -> Column:
+    return F.lit("")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _n() -> Column:
@@ -86,8 +92,11 @@ def _from_end(k: int) -> Column:
     return F.get(F.col("cells"), _n() - k)
 
 
-def _record(track=_NULL, division=_NULL, college=_NULL, unit=_NULL, quota=_NULL,
-            applicants=_NULL, ratio=_NULL) -> Column:
+def _record(track=None, division=None, college=None, unit=None, quota=None,
+            applicants=None, ratio=None) -> Column:
+    track, division, college, unit, quota, applicants, ratio = (
+        _null() if v is None else v for v in (track, division, college, unit, quota, applicants, ratio)
+    )
     return F.struct(
         track.alias("track"),
         division.alias("division"),
@@ -153,10 +162,10 @@ def _row_record_five() -> Column:
 
 
 def _carried(field: str) -> Column:
-    return F.coalesce(F.col("_carry")[field], _EMPTY)
+    return F.coalesce(F.col("_carry")[field], _empty())
 
 
-def _right_aligned(track=_NULL, division=_NULL, college=_NULL) -> Column:
+def _right_aligned(track=None, division=None, college=None) -> Column:
     n = _n()
     return _record(
         track=track,
@@ -164,7 +173,7 @@ def _right_aligned(track=_NULL, division=_NULL, college=_NULL) -> Column:
         college=college,
         unit=F.when(n >= 3, _cell(0)).otherwise(_carried("unit")),
         quota=F.when(n >= 3, _from_end(3)).otherwise(_carried("quota")),
-        applicants=F.when(n >= 2, _from_end(2)).otherwise(_EMPTY),
+        applicants=F.when(n >= 2, _from_end(2)).otherwise(_empty()),
         ratio=_from_end(1),
     )
 
@@ -195,9 +204,9 @@ def _row_record() -> Column:
         .when(n == 4, _record(track=K("track"), college=K("college"), unit=c(0), quota=c(1),
                               applicants=c(2), ratio=c(3)))
         .when(n == 3, _record(track=K("track"), college=c(1), unit=c(0), quota=K("quota"),
-                              applicants=c(2), ratio=_EMPTY))
+                              applicants=c(2), ratio=_empty()))
         .when(n == 2, _record(track=K("track"), college=K("college"), unit=c(0), quota=K("quota"),
-                              applicants=c(1), ratio=_EMPTY))
+                              applicants=c(1), ratio=_empty()))
         .otherwise(_right_aligned(track=K("track"), college=K("college")))
     )
     division = (

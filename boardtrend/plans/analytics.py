@@ -20,7 +20,9 @@ from boardtrend.sources.tables import read_history, read_profiles
 # Health-science units watched across institutions, in priority order.
 WATCHED_UNITS = ["의예과", "치의예과", "수의예과", "약학과", "약학부", "간호학과"]
 
-SERIES_ORDER = [F.asc_nulls_first(c) for c in ("track", "college", "unit", "quota")] + [F.asc("occurrence")]
+def series_order() -> list:
+    """Tie-break order of series: labels and quota ascending (NULLs first), then occurrence."""
+    return [F.asc_nulls_first(c) for c in ("track", "college", "unit", "quota")] + [F.asc("occurrence")]
 
 
 def series_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def top_competitive_units(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     cand = snaps.withColumn("ratio_value", parse_ratio("ratio")).where(
         F.col("ratio_value").isNotNull() & S.not_total()
     )
-    w = Window.partitionBy("source_id").orderBy(F.desc("ratio_value"), *SERIES_ORDER)
+    w = Window.partitionBy("source_id").orderBy(F.desc("ratio_value"), *series_order())
     ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("source_id", "rank", "track", "college", "unit", "quota", "occurrence",
                          "label", "ratio_value", "applicants")
@@ -322,7 +324,7 @@ def ratio_movers_24h(spark: SparkSession, base_dir: str, k: int = 5) -> DataFram
         *[now_v[c] for c in S.SERIES_KEY], "then_value", "now_value"
     ).where(F.col("now_value").isNotNull() & F.col("then_value").isNotNull() & S.not_total())
     both = both.withColumn("rise", F.col("now_value") - F.col("then_value"))
-    w = Window.partitionBy("source_id").orderBy(F.desc("rise"), *SERIES_ORDER)
+    w = Window.partitionBy("source_id").orderBy(F.desc("rise"), *series_order())
     ranked = both.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("source_id", "rank", "track", "college", "unit", "quota", "occurrence",
                          "then_value", "now_value", "rise")
