@@ -186,26 +186,31 @@ def ratio_display_consistency(spark: SparkSession, base_dir: str, tolerance: flo
     )
 
 
+def _ceil_hour(c):
+    t = F.date_trunc("hour", c)
+    return F.when(t == c, t).otherwise(t + F.expr("INTERVAL 1 HOUR"))
+
+
 def hourly_asof_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every series' last known ratio at every whole UTC hour of its source's span.
 
-    An as-of join without a cross product: each record with a ratio owns the
-    hours from its own time up to (not including) the next record's time,
-    and only those hours are generated.
+    An as-of join without a cross product.  Records first collapse to the
+    latest one per series and *visible-from hour* (the first grid hour at or
+    after the record), since only that one can ever be chosen; each survivor
+    then owns the hours up to the next survivor's, and only those hours are
+    generated.  The per-series window is bounded by the hours of a season.
     """
     obs = series_observations(spark, base_dir)
     span = obs.groupBy("source_id").agg(F.date_trunc("hour", F.max("captured_at")).alias("_grid_end"))
-    valued = obs.where(S.has_ratio("ratio"))
-    w = Window.partitionBy(*S.SERIES_KEY).orderBy("captured_at", "capture_id")
-
-    def ceil_hour(c):
-        t = F.date_trunc("hour", c)
-        return F.when(t == c, t).otherwise(t + F.expr("INTERVAL 1 HOUR"))
-
-    owned = valued.select(
-        *S.SERIES_KEY, "ratio", F.col("captured_at").alias("as_of"),
-        ceil_hour(F.col("captured_at")).alias("_from"),
-        ceil_hour(F.lead("captured_at").over(w)).alias("_next"),
+    valued = obs.where(S.has_ratio("ratio")).withColumn("_from", _ceil_hour(F.col("captured_at")))
+    slots = valued.groupBy(*S.SERIES_KEY, "_from").agg(
+        F.max_by(F.struct(F.col("ratio"), F.col("captured_at").alias("as_of")),
+                 F.struct("captured_at", "capture_id")).alias("_r")
+    )
+    w = Window.partitionBy(*S.SERIES_KEY).orderBy("_from")
+    owned = slots.select(
+        *S.SERIES_KEY, "_from", F.col("_r.ratio").alias("ratio"), F.col("_r.as_of").alias("as_of"),
+        F.lead("_from").over(w).alias("_next"),
     ).join(span, "source_id")
     until = F.least(
         F.coalesce(F.col("_next") - F.expr("INTERVAL 1 HOUR"), F.col("_grid_end")), F.col("_grid_end")
