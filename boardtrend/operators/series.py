@@ -87,7 +87,9 @@ def first_wins(obs: DataFrame) -> DataFrame:
             F.max(has_ratio("ratio")).alias("_has_ratio"),
             F.min_by("applicants", order).alias("_app_first"),
             F.max_by("row_order", order).alias("row_order"),
-            F.count_distinct("capture_id").cast("int").alias("captures"),
+            # A series has at most one record per capture (occurrence keeps
+            # equal rows apart), so counting records counts distinct captures.
+            F.count(F.lit(1)).cast("int").alias("captures"),
         )
         .withColumn("applicants", F.when(F.col("_has_ratio"), F.col("_app_ratio")).otherwise(F.col("_app_first")))
         .drop("_app_ratio", "_has_ratio", "_app_first")
