@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character that Python's str.isspace() accepts: the set that
-# str.strip() removes, which is how the original scripts cleaned cell text.
+# str.strip() removes, the cleaning rule for every cell text.
 UNICODE_SPACES = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 # A displayed competition ratio such as "12.40 : 1" or "12.40:1".

@@ -31,8 +31,8 @@ keyword      5 = c,u,q,a,r after a unit keyword test; others rejected
 the second last (or ``""``); with three or more cells the quota is the third
 last and the unit the first cell, else both are carried.
 
-``heading`` and ``keyword`` sources flagged ``legacy`` reproduce the original
-scripts as written: every 5-cell record is emitted twice, and any other row
+``heading`` and ``keyword`` sources flagged ``legacy`` keep the behaviour of
+their older sheets: every 5-cell record is emitted twice, and any other row
 repeats the latest earlier 5-cell record.
 """
 

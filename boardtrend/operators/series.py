@@ -5,7 +5,7 @@ profile's label values, its quota and its *occurrence* (the how-many-th
 record with those values on the same page, so equal-looking rows stay
 apart).  A *snapshot* is identified by its minute label in the source's time
 zone.  When a minute was captured more than once, the earliest capture with a
-non-empty ratio wins, as reruns of the original scripts intended.
+non-empty ratio wins, so a rerun within the same minute never overwrites it.
 
 Shuffle plan: ``observations`` hash-partitions the history by ``capture_id``
 once; de-duplication and the occurrence window reuse that partitioning.
