@@ -121,12 +121,13 @@ def train(docs: DataFrame, vocabulary: str) -> tuple[list[str], PieceModel]:
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]) if sizes else docs.limit(0)
     counted = (
         picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-        .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(TRAINING_WORDS).collect()
+        .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(TRAINING_WORDS).toArrow()
     )
-    names = {word: at for at, word in enumerate(dict.fromkeys(row["word"] for row in counted))}
+    found = counted["word"].combine_chunks().dictionary_encode() if counted.num_rows else pa.array([], pa.string()).dictionary_encode()
+    found = found.combine_chunks() if isinstance(found, pa.ChunkedArray) else found
+    names = found.dictionary.to_pylist()
     counts = np.zeros((len(names), len(languages)))
-    for lang, word, count in counted:
-        counts[names[word], languages.index(lang)] = count
+    counts[found.indices.to_numpy(), [languages.index(lang) for lang in counted["lang"].to_pylist()]] = counted["count"].to_numpy()
     model_file = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     pieces = [model_file.id_to_piece(i) for i in range(model_file.vocab_size()) if not (model_file.is_control(i) or model_file.is_byte(i) or model_file.is_unknown(i))]
     model = PieceModel(pieces, len(languages))

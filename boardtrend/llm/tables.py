@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtrend.session import fresh_path
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a table; Python workers then find this package where the calling process did."""
+    home = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", home)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
