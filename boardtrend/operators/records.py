@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boardtrend.functions.text import strip_cells
 from boardtrend.operators import layouts as L
+from boardtrend.session import checkpoint_root
 
 PROFILE_COLUMNS = ["source_id", "layout", "legacy", "keywords", "constant_college", "heading_phrase"]
 
@@ -65,10 +66,12 @@ def readable_rows(routed: DataFrame) -> DataFrame:
 def build(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records and width rejects from readable rows of any layouts.
 
-    Returns ``(records, width_rejects)``.  Records carry every record field;
+    The rows are read and normalised once, into the shared checkpoint folder;
+    both results come from there.  Returns ``(records, width_rejects)``.  Records carry every record field;
     fields a layout lacks are NULL.
     """
-    normalized = L.normalize(L.select_rows(rows))
+    checkpoint_root(rows.sparkSession)  # names the shared folder where none is set yet
+    normalized = L.normalize(L.select_rows(rows)).checkpoint()
     records = L.number_records(normalized, keep=["layout"])
     return records, L.width_rejects(normalized)
 
@@ -88,8 +91,8 @@ def records_from_row_cells(row_cells: DataFrame, profiles: DataFrame,
     """Records and rejects (width and no_rows) from the ``row_cells`` feed."""
     routed = route_row_cells(row_cells, profiles, layouts)
     records, width = build(readable_rows(routed))
-    rejects = width.unionByName(no_row_rejects(routed, records))
-    return records, rejects
+    captures = row_cells.join(profiles_for(profiles, layouts), "source_id")  # reads two columns only
+    return records, width.unionByName(no_row_rejects(captures, records))
 
 
 def layout_output(records: DataFrame, layout: str) -> DataFrame:

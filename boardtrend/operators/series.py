@@ -121,6 +121,13 @@ def source_latest_label(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("source_id").agg(F.max("label").alias("latest_label"))
 
 
+def latest_minute(history: DataFrame) -> DataFrame:
+    """History rows of the captures in each source's latest minute."""
+    last = history.groupBy("source_id").agg(F.max("captured_at").alias("_last"))
+    minute = F.date_trunc("minute", "captured_at") == F.date_trunc("minute", "_last")
+    return history.join(last, "source_id").where(minute).drop("_last")
+
+
 def at_latest_label(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows taken at their source's latest minute label."""
     latest = source_latest_label(snapshots)
@@ -133,13 +140,17 @@ def not_total(unit: str = "unit") -> Column:
 
 
 def counts_totals(df: DataFrame, *keys: str) -> DataFrame:
-    """Series count, summed parseable quota and applicants, and overall ratio."""
+    """Series count, summed parseable quota and applicants, and overall ratio.
+
+    Total rows of a board add nothing, but keep their group in the result.
+    """
+    own = not_total()
     return (
         df.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("series"),
-            F.coalesce(F.sum(parse_count("quota")), F.lit(0)).cast("bigint").alias("quota_total"),
-            F.coalesce(F.sum(parse_count("applicants")), F.lit(0)).cast("bigint").alias("applicants_total"),
+            F.count(F.when(own, 1)).alias("series"),
+            F.coalesce(F.sum(F.when(own, parse_count("quota"))), F.lit(0)).cast("bigint").alias("quota_total"),
+            F.coalesce(F.sum(F.when(own, parse_count("applicants"))), F.lit(0)).cast("bigint").alias("applicants_total"),
         )
         .withColumn(
             "ratio",

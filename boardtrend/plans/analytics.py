@@ -30,9 +30,27 @@ def series_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.observations(read_history(spark, base_dir), read_profiles(spark, base_dir))
 
 
-def series_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First-wins value of every series at every captured minute."""
-    return S.first_wins(series_observations(spark, base_dir))
+def series_snapshots(spark: SparkSession, base_dir: str, start: str | None = None,
+                     end: str | None = None) -> DataFrame:
+    """First-wins value of every series at every captured minute.
+
+    ``start`` and ``end`` are label text; captures more than a day outside
+    them, which no time zone can bring inside, are not read.
+    """
+    history = read_history(spark, base_dir)
+    if start is not None:
+        history = history.where(F.col("captured_at") >= F.lit(start).cast("timestamp") - F.expr("INTERVAL 1 DAY"))
+    if end is not None:
+        history = history.where(F.col("captured_at") <= F.lit(end).cast("timestamp") + F.expr("INTERVAL 2 DAYS"))
+    prepare(spark)
+    return S.first_wins(S.observations(history, read_profiles(spark, base_dir)))
+
+
+def latest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-wins values at each source's latest minute; only that minute's captures are resolved."""
+    prepare(spark)
+    history = S.latest_minute(read_history(spark, base_dir))
+    return S.at_latest_label(S.first_wins(S.observations(history, read_profiles(spark, base_dir))))
 
 
 def snapshot_first_wins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +91,7 @@ def latest_ratio_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_competitive_units(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most competitive series of each source at its latest minute."""
-    snaps = S.at_latest_label(series_snapshots(spark, base_dir))
+    snaps = latest_snapshots(spark, base_dir)
     cand = snaps.withColumn("ratio_value", parse_ratio("ratio")).where(
         F.col("ratio_value").isNotNull() & S.not_total()
     )
@@ -295,7 +313,7 @@ def unit_rank_per_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unit_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same unit name across institutions at their latest captures."""
-    snaps = S.at_latest_label(series_snapshots(spark, base_dir))
+    snaps = latest_snapshots(spark, base_dir)
     cand = snaps.withColumn("ratio_value", parse_ratio("ratio")).where(
         F.col("ratio_value").isNotNull() & S.not_total()
     )
@@ -337,7 +355,7 @@ def ratio_movers_24h(spark: SparkSession, base_dir: str, k: int = 5) -> DataFram
 
 def source_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series, places, applicants and overall ratio of each source at its latest minute."""
-    snaps = S.at_latest_label(series_snapshots(spark, base_dir)).where(S.not_total())
+    snaps = latest_snapshots(spark, base_dir)
     return S.counts_totals(snaps, "source_id", "latest_label").select(
         "source_id", "latest_label", "series", "quota_total", "applicants_total", "ratio"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from boardtrend.operators import records as R
 from boardtrend.plans.operations import capture_status, usable_captures
 from boardtrend.plans.records import persist_records
-from boardtrend.session import prepare, work_path
+from boardtrend.session import input_path, prepare
 from boardtrend.sources import html as H
 from boardtrend.sources import sinks
 from boardtrend.sources.tables import read_captures, read_pages, read_profiles
@@ -93,7 +93,7 @@ def heading_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "capture_id", "source_id", F.lit(None).cast("int").alias("row_idx"),
         F.lit(None).cast("array<string>").alias("cells"), F.lit("no_rows").alias("reason"),
     )
-    sinks.append_new_keys(spark, missing, work_path(spark, "rejects"), ["capture_id", "row_idx", "reason"])
+    sinks.append_new_keys(spark, missing, input_path(spark, base_dir, "rejects"), ["capture_id", "row_idx", "reason"])
     return heading_rows(parsed).select("capture_id", "source_id", "row_idx", "cells")
 
 
@@ -120,14 +120,14 @@ def page_records(spark: SparkSession, base_dir: str, layout: str) -> DataFrame:
     status = capture_status(captures, profiles).join(
         R.profiles_for(profiles, [layout]).select("source_id"), "source_id", "left_semi"
     )
-    sinks.append_new_keys(spark, status.where(F.col("status") != "ok"), work_path(spark, "quarantine"),
+    sinks.append_new_keys(spark, status.where(F.col("status") != "ok"), input_path(spark, base_dir, "quarantine"),
                           ["capture_id"])
-    parsed = parsed_captures(spark, base_dir, [layout])
+    parsed = parsed_captures(spark, base_dir, [layout]).checkpoint()
     rows = heading_rows(parsed) if layout == "heading" else body_rows(parsed)
-    rows = rows.withColumn("cells", F.transform("cells", lambda c: c)).where(F.size("cells") > 0)
+    rows = rows.where(F.size("cells") > 0)
     records, width = R.build(rows)
     rejects = width.unionByName(R.no_row_rejects(parsed, records))
-    return R.layout_output(persist_records(spark, records, rejects), layout)
+    return R.layout_output(persist_records(spark, base_dir, records, rejects), layout)
 
 
 def standard_page_records(spark: SparkSession, base_dir: str) -> DataFrame:

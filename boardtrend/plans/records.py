@@ -14,24 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boardtrend.operators import records as R
-from boardtrend.session import prepare, work_path
+from boardtrend.session import input_path, prepare
 from boardtrend.sources import sinks
-from boardtrend.sources.tables import read_profiles, read_row_cells
+from boardtrend.sources.tables import read_history, read_profiles, read_row_cells
 
 REJECT_KEYS = ["capture_id", "row_idx", "reason"]
 
 
-def history_path(spark: SparkSession) -> str:
-    """The history table the record jobs append to."""
-    return work_path(spark, "history")
+def history_path(spark: SparkSession, base_dir: str) -> str:
+    """The history table that the record jobs over ``base_dir`` append to."""
+    return input_path(spark, base_dir, "history")
 
 
-def rejects_path(spark: SparkSession) -> str:
+def rejects_path(spark: SparkSession, base_dir: str) -> str:
     """The rejects table, kept next to the history."""
-    return work_path(spark, "rejects")
+    return input_path(spark, base_dir, "rejects")
 
 
-def persist_records(spark: SparkSession, records: DataFrame, rejects: DataFrame) -> DataFrame:
+def extended_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved history and the captures that record jobs have appended since."""
+    saved, appended = read_history(spark, base_dir), sinks.try_read(spark, history_path(spark, base_dir))
+    return saved if appended is None else saved.unionByName(appended.select(*saved.columns))
+
+
+def persist_records(spark: SparkSession, base_dir: str, records: DataFrame, rejects: DataFrame) -> DataFrame:
     """Materialise records once, append them to history and store the rejects.
 
     The records are checkpointed to the shared checkpoint folder first, so
@@ -40,8 +46,9 @@ def persist_records(spark: SparkSession, records: DataFrame, rejects: DataFrame)
     raw feed.
     """
     records = records.checkpoint()
-    sinks.append_new_captures(spark, R.history_rows(records), history_path(spark))
-    sinks.append_new_keys(spark, rejects, rejects_path(spark), REJECT_KEYS)
+    sinks.append_new_captures(spark, R.history_rows(records), history_path(spark, base_dir),
+                              read_history(spark, base_dir))
+    sinks.append_new_keys(spark, rejects, rejects_path(spark, base_dir), REJECT_KEYS)
     return records
 
 
@@ -51,7 +58,7 @@ def layout_records(spark: SparkSession, base_dir: str, layout: str) -> DataFrame
     records, rejects = R.records_from_row_cells(
         read_row_cells(spark, base_dir), read_profiles(spark, base_dir), [layout]
     )
-    return R.layout_output(persist_records(spark, records, rejects), layout)
+    return R.layout_output(persist_records(spark, base_dir, records, rejects), layout)
 
 
 def standard_layout_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +98,7 @@ def profile_routed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prepare(spark)
     records, rejects = R.records_from_row_cells(read_row_cells(spark, base_dir), read_profiles(spark, base_dir))
-    records = persist_records(spark, records, rejects)
+    records = persist_records(spark, base_dir, records, rejects)
     return records.select(*R.history_rows(records).columns, "layout", "occurrence")
 
 
@@ -105,5 +112,5 @@ def capture_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     _, rejects = R.records_from_row_cells(read_row_cells(spark, base_dir), read_profiles(spark, base_dir))
     rejects = rejects.checkpoint()
-    sinks.append_new_keys(spark, rejects, rejects_path(spark), REJECT_KEYS)
+    sinks.append_new_keys(spark, rejects, rejects_path(spark, base_dir), REJECT_KEYS)
     return rejects

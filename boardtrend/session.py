@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "boardtrend", *parts)
 
 
+def input_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A path for a work table of the jobs over one input folder."""
+    tag = hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "inputs", tag, *parts)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the checkpoint root (one per call)."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from boardtrend.sources.tables import HISTORY_SCHEMA
 
 
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no folder yet, or one without files
+
+
 def try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -22,25 +25,32 @@ def try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         df = reader.parquet(path)
         df.schema  # resolve the listing now so a missing path fails here
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOT_WRITTEN:
+            return None
+        raise
 
 
 def with_capture_date(df: DataFrame) -> DataFrame:
     return df.withColumn("capture_date", F.to_date("captured_at"))
 
 
-def append_new_captures(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Append records of captures the table at ``path`` does not hold yet.
+def append_new_captures(spark: SparkSession, records: DataFrame, path: str,
+                        saved: DataFrame | None = None) -> None:
+    """Append records of captures that neither the table at ``path`` nor ``saved`` holds.
 
     Existing captures are left as they are, so a replayed or re-run capture
-    is never written twice.
+    is never written twice.  Only the capture dates that ``records`` have are
+    read from the table.
     """
+    new = with_capture_date(records.select(*[f.name for f in HISTORY_SCHEMA.fields]))
     existing = try_read(spark, path)
-    new = records
     if existing is not None:
-        new = records.join(existing.select("capture_id").distinct(), "capture_id", "left_anti")
-    new = with_capture_date(new.select(*[f.name for f in HISTORY_SCHEMA.fields]))
+        dates = [r[0] for r in new.select("capture_date").distinct().collect()]  # the days of a season at most
+        known = existing.where(F.col("capture_date").isin(dates) | F.col("capture_date").isNull())
+        new = new.join(known.select("capture_id").distinct(), "capture_id", "left_anti")
+    if saved is not None:
+        new = new.join(saved.select("capture_id").distinct(), "capture_id", "left_anti")
     keys = ["capture_date", "source_id", "captured_at", "row_order"]
     new = new.repartitionByRange(*keys).sortWithinPartitions(*keys)
     new.write.mode("append").partitionBy("capture_date").parquet(path)

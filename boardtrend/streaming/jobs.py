@@ -16,6 +16,7 @@ root, namespaced by the input folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,11 +41,15 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over the files of table ``name`` in folder ``base_dir``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over table ``name``: a single file, or a folder that may get more of them.
+
+    The path is written as a pattern that only the table's own name fits,
+    since a file stream takes a plain path for a folder.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir}/{name}.parque[t]")
 
 
 def job_path(spark: SparkSession, base_dir: str, job: str, *parts: str) -> str:
@@ -126,9 +131,10 @@ def late_capture_reconcile_stream(spark: SparkSession, base_dir: str, trigger: d
 
     Rows of one capture may arrive in several batches; every batch stages
     its new rows and rebuilds the captures it touched from all their staged
-    rows, writing them as a new version.  Replayed rows add no new staged
-    rows, so they trigger no rewrite.  Readers take each capture's latest
-    version; captures already in the starting history keep their old rows.
+    rows, writing them as a new version.  A batch that runs again after a stop
+    writes the same version again.  The final history takes each capture's
+    latest version once, keeps the old rows of captures already in the
+    starting history, and is stored as a table of its own.
     """
     prepare(spark)
     profiles = read_profiles(spark, base_dir)
@@ -142,24 +148,24 @@ def late_capture_reconcile_stream(spark: SparkSession, base_dir: str, trigger: d
         fresh = batch.dropDuplicates(["capture_id", "row_idx"])
         if before is not None:
             fresh = fresh.join(before.select("capture_id", "row_idx"), ["capture_id", "row_idx"], "left_anti")
-        fresh = fresh.persist()
         sinks.append_rows(fresh, staged)
-        touched = fresh.select("capture_id").distinct()
+        touched = batch.select("capture_id").distinct()  # also what a stopped run has staged already
         rows = spark.read.schema(ROW_CELLS_SCHEMA).parquet(staged).join(touched, "capture_id", "left_semi")
         records, rej = R.records_from_row_cells(rows, profiles)
         (R.history_rows(records).withColumn("batch_id", F.lit(batch_id))
          .write.mode("append").partitionBy("batch_id").parquet(versions))
         sinks.append_new_keys(spark, rej, rejects, ["capture_id", "row_idx", "reason"])
-        fresh.unpersist()
 
     stream = stream_table(spark, base_dir, "row_cells", ROW_CELLS_SCHEMA)
     run(stream, handle, job_path(spark, base_dir, "reconcile", "checkpoint"), trigger)
     built = sinks.try_read(spark, versions)
     if built is None:
-        return upsert(start, start.limit(0))
+        built = start.limit(0).withColumn("batch_id", F.lit(0))
     latest = built.withColumn("_v", F.max("batch_id").over(Window.partitionBy("capture_id"))).where(
         F.col("batch_id") == F.col("_v"))
-    return upsert(start, latest.select(*HISTORY_COLUMNS))
+    path = job_path(spark, base_dir, "reconcile", f"history-{uuid.uuid4().hex[:12]}")
+    upsert(start, latest.select(*HISTORY_COLUMNS)).write.parquet(path)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
 def capture_counts_windowed_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None,

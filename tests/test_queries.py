@@ -82,5 +82,5 @@ def test_layout_records_are_dense_and_rerunnable(spark, medium):
     again = records.standard_layout_records(spark, medium)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     from boardtrend.plans.records import history_path
-    stored = spark.read.parquet(history_path(spark))
+    stored = spark.read.parquet(history_path(spark, medium))
     assert stored.count() == stored.dropDuplicates(["capture_id", "row_order"]).count()

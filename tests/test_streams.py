@@ -36,3 +36,38 @@ def test_reconcile_stream_equals_upsert(spark, small):
     jobs.late_capture_reconcile_stream(spark, small)
     got = jobs.late_capture_reconcile_stream(spark, small)
     _same(got, history.history_merge_upsert(spark, small))
+
+
+def _folder(spark, source, target, name, parts):
+    """Store table ``name`` of ``source`` in ``target`` as a folder of part files."""
+    spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.mode("append").parquet(f"{target}/{name}.parquet")
+
+
+def test_streams_read_folders_and_later_files(spark, small, tmp_path):
+    base = str(tmp_path)
+    for name in ("source_profiles", "captures"):
+        _folder(spark, small, base, name, 2)
+    history_rows = spark.read.parquet(f"{small}/observation_history.parquet")
+    early = F.pmod("capture_id", F.lit(2)) == 0
+    history_rows.where(early).repartition(2).write.parquet(f"{base}/observation_history.parquet")
+    first = jobs.latest_ratio_stream(spark, base).count()
+    history_rows.where(~early).write.mode("append").parquet(f"{base}/observation_history.parquet")
+    got = jobs.latest_ratio_stream(spark, base)
+    assert 0 < first <= got.count()
+    _same(got, analytics.latest_ratio_per_series(spark, small))
+    assert jobs.quarantine_stream(spark, base).count() == jobs.quarantine_stream(spark, small).count() > 0
+
+
+def test_reconcile_stream_survives_a_stop(spark, small, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    for name in ("source_profiles", "row_cells", "observation_history"):
+        _folder(spark, small, base, name, 2)
+
+    def stop(*args):
+        raise RuntimeError("stopped between staging and the record write")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.R, "records_from_row_cells", stop)
+        with pytest.raises(Exception, match="stopped between"):
+            jobs.late_capture_reconcile_stream(spark, base)
+    _same(jobs.late_capture_reconcile_stream(spark, base), history.history_merge_upsert(spark, small))
