@@ -26,7 +26,7 @@ FOLDS = 3
 ROUNDS = 120
 STEP = 0.5
 SPARSITY = 2e-4  # weight that a word needs to earn
-THRESHOLD = 0.5
+THRESHOLD = 0.25  # few toxic documents pass, and on held-out labels no clean one is rejected
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
