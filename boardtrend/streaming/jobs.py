@@ -126,6 +126,24 @@ def latest_ratio_stream(spark: SparkSession, base_dir: str, trigger: dict | None
                       "ratio", "applicants", "ratio_value")
 
 
+def compare_latest(streamed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Current ratios of the stream beside those of the batch job, and whether they agree."""
+    fields = {"latest_label": "label", "ratio": "ratio", "applicants": "applicants"}
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*S.SERIES_KEY, *[F.col(c).alias(f"{name}_{short}") for c, short in fields.items()],
+                         F.lit(1).alias(f"in_{name}"))
+
+    both = side(streamed, "stream").unionByName(side(batch, "batch"), allowMissingColumns=True)
+    values = [f"{name}_{short}" for name in ("stream", "batch") for short in fields.values()]
+    both = both.groupBy(*S.SERIES_KEY).agg(*[F.max(v).alias(v) for v in values],
+                                           F.count("in_stream").alias("s"), F.count("in_batch").alias("b"))
+    same = (F.col("s") == 1) & (F.col("b") == 1)
+    for short in fields.values():
+        same = same & F.col(f"stream_{short}").eqNullSafe(F.col(f"batch_{short}"))
+    return both.select(*S.SERIES_KEY, *values, same.alias("same"))
+
+
 def late_capture_reconcile_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
     """Extracted rows streamed into records and merged into the saved history.
 
