@@ -56,7 +56,10 @@ class LinearModel:
         """Descent with a step for each weight that shrinks with its past gradients, and soft thresholds."""
         model = cls(np.zeros(vocabulary), np.zeros(further.shape[1]))
         words, others = np.full(vocabulary, 1e-8), np.full(further.shape[1], 1e-8)
-        for _ in range(ROUNDS if len(label) else 0):
+        if not len(label):
+            model.further[0] = -30  # nothing is known of the category, so nothing is said to have it
+            return model
+        for _ in range(ROUNDS):
             error = (model.predict(row, word, further) - label) / len(label)
             slope = np.bincount(word, error[row], vocabulary)
             words += slope**2
@@ -136,7 +139,7 @@ def classify(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = C
     Returns one row per row of ``docs``: doc_id, a ``chance_<category>`` column
     for each category, and ``rejected``, whether the last of them is above the
     threshold.  Null text counts as empty.  Without labelled documents all
-    chances are even and nothing is rejected.  Other columns are ignored.
+    chances are next to 0 and nothing is rejected.  Other columns are ignored.
     """
     chain = train(docs, labels, categories)
     id_type = docs.schema["doc_id"].dataType.simpleString()

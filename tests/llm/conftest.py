@@ -12,7 +12,7 @@ def odd_docs(spark):
     """Null, empty, blank, repeated, very long and non-ASCII texts, a null doc_id, and columns with names the jobs use."""
     rows = [(i, text, None if i % 3 else "en", i) for i, text in enumerate(ODD_TEXTS)]
     rows += [(None, "same", "en", 0), (3, "word", None, 1)]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, `hash` long").withColumnsRenamed({}).selectExpr(
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, `hash` long").selectExpr(
         "*", "`hash` as fingerprint", "'x' as kept", "1 as size", "'y' as word", "2 as path", "3 as bucket", "4 as shard",
     )
 
