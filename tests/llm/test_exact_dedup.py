@@ -19,10 +19,11 @@ def expected(rows):
     return sorted(result, key=str)
 
 
-@pytest.mark.parametrize("bucket_bytes", [64 << 20, 300])
-def test_groups_equal_brute_force(documents, odd_docs, bucket_bytes):
-    for docs in (documents, odd_docs):
-        assert sorted(map(tuple, exact_groups(docs, bucket_bytes).collect()), key=str) == expected(docs.select("doc_id", "text").collect())
+@pytest.mark.parametrize(("table", "bucket_bytes"), [("documents", 64 << 20), ("documents", 40_000), ("odd_docs", 300)])
+def test_groups_equal_brute_force(request, table, bucket_bytes):
+    """Also with buckets so small that they are split again, and single texts are dealt out."""
+    docs = request.getfixturevalue(table)
+    assert sorted(map(tuple, exact_groups(docs, bucket_bytes).collect()), key=str) == expected(docs.select("doc_id", "text").collect())
 
 
 def test_one_copy_stays(odd_docs, no_docs):
