@@ -134,6 +134,22 @@ def at_latest_label(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(latest, "source_id").where(F.col("label") == F.col("latest_label"))
 
 
+def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Number each source's rows from 1 in ``order``, as column ``name``.
+
+    Rows are range-partitioned by source and order, so that a large source
+    spreads over many tasks; a row's number is its place in its own part plus
+    the rows of the source's earlier parts.
+    """
+    part = ["source_id", "_part"]
+    rows = df.repartitionByRange("source_id", *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy("source_id").orderBy("_part")) - F.col("_rows")
+    place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    return rows.withColumn("_place", place).join(sizes.select(*part, before.alias("_before")), part).select(
+        *df.columns, (F.col("_before") + F.col("_place")).cast("bigint").alias(name))
+
+
 def not_total(unit: str = "unit") -> Column:
     """True unless the unit is a board's total row (NULL units count as not total)."""
     return ~is_total_row(unit)

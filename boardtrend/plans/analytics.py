@@ -15,6 +15,7 @@ from boardtrend.functions.text import is_total_row, parse_count, parse_ratio, st
 from boardtrend.functions.time import LABEL_FORMAT, utc_hour
 from boardtrend.operators import series as S
 from boardtrend.session import prepare
+from boardtrend.sources.sinks import publish_table
 from boardtrend.sources.tables import read_history, read_profiles
 
 # Health-science units watched across institutions, in priority order.
@@ -361,6 +362,30 @@ def source_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def ratio_intervals(snapshots: DataFrame) -> DataFrame:
+    """Runs of successive minutes in which a series showed the same ratio.
+
+    A run holds until the next one begins (``valid_to``); minutes without a
+    ratio end nothing.
+    """
+    series = Window.partitionBy(*S.SERIES_KEY)
+    changed = F.coalesce(F.lag("ratio").over(series.orderBy("label")) != F.col("ratio"), F.lit(True))
+    shown = snapshots.where(F.col("ratio").isNotNull()).select(*S.SERIES_KEY, "label", "ratio", changed.alias("_new"))
+    runs = shown.withColumn("_run", F.count_if("_new").over(series.orderBy("label"))).groupBy(*S.SERIES_KEY, "_run").agg(
+        F.min("label").alias("valid_from"), F.max("label").alias("last_seen"), F.first("ratio").alias("ratio"),
+        F.count(F.lit(1)).alias("labels"),
+    )
+    return runs.select(*S.SERIES_KEY, "valid_from", F.lead("valid_from").over(series.orderBy("_run")).alias("valid_to"),
+                       "last_seen", "ratio", "labels")
+
+
+def ratio_change_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history as intervals of unchanged ratio, stored as table ``ratio_intervals``."""
+    rows = ratio_intervals(series_snapshots(spark, base_dir))
+    path = publish_table(spark, rows.repartitionByRange("source_id", "college", "unit", "valid_from"), "ratio_intervals")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def same_minute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series captured more than once in a minute whose captures disagree."""
     obs = series_observations(spark, base_dir)

@@ -9,17 +9,18 @@ everything after it is JVM-side.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boardtrend.functions.text import is_total_row, parse_count, strip_cells
 from boardtrend.operators import records as R
 from boardtrend.plans.operations import capture_status, usable_captures
 from boardtrend.plans.records import persist_records
 from boardtrend.session import input_path, prepare
 from boardtrend.sources import html as H
 from boardtrend.sources import sinks
-from boardtrend.sources.tables import read_captures, read_pages, read_profiles
+from boardtrend.sources.tables import read_captures, read_pages, read_profiles, read_row_cells
 
 # Python workers receive the parser by value, so they need not import this package.
 cloudpickle.register_pickle_by_value(H)
@@ -97,6 +98,40 @@ def heading_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return heading_rows(parsed).select("capture_id", "source_id", "row_idx", "cells")
 
 
+def total_differences(rows: DataFrame) -> DataFrame:
+    """Each table's own total rows beside the applicants summed over its other body rows.
+
+    ``rows`` are table rows of any sources with their layout, table_idx and
+    row_idx.  Applicants stand before the ratio, except in rows that merged
+    cells shorten so far that they end with the applicants.
+    """
+    cells = F.size("cells")
+    last, before_last = F.get("cells", cells - 1), F.get("cells", cells - 2)
+    short = ((cells == 2) & F.col("layout").isin("track", "division")) | ((cells == 3) & (F.col("layout") == "track"))
+    total = is_total_row(F.get("cells", F.lit(0)))
+    table = Window.partitionBy("capture_id", "table_idx")
+    read = rows.where(F.col("section") != "thead").withColumn("cells", strip_cells("cells")).where(cells >= 2).select(
+        "capture_id", "source_id", "table_idx", "row_idx", total.alias("_total"),
+        parse_count(F.when(cells == 2, last).otherwise(before_last)).alias("shown"),
+        F.when((F.col("section") == "tbody") & ~total, parse_count(F.when(short, last).otherwise(before_last))).alias("_own"),
+    )
+    summed = F.coalesce(F.sum("_own").over(table), F.lit(0)).alias("summed")
+    totals = read.select("*", summed).where("_total")
+    return totals.select(
+        "capture_id", "table_idx", F.row_number().over(table.orderBy("row_idx")).alias("total_no"), "source_id",
+        "shown", "summed", (F.col("shown") - F.col("summed")).alias("difference"),
+    )
+
+
+def page_total_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total rows of every board, in stored pages and the row feed, that show rows lost or misread."""
+    prepare(spark)
+    columns = ["capture_id", "source_id", "layout", "table_idx", "row_idx", "section", "cells"]
+    feed = R.route_row_cells(read_row_cells(spark, base_dir), read_profiles(spark, base_dir)).select(*columns)
+    rows = parsed_captures(spark, base_dir).select("capture_id", "source_id", "layout", F.inline("rows"))
+    return total_differences(feed.unionByName(rows.withColumn("row_idx", F.col("table_row")).select(*columns)))
+
+
 def pages_no_table_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Body-row counts of raw web pages; pages without rows are flagged."""
     prepare(spark)

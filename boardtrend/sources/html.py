@@ -141,8 +141,7 @@ class PageParser(HTMLParser):
             return
         cell = t.cell
         t.cell = None
-        if cell["td"] and t.row is not None:
-            t.row["cells"].append(render_text(cell["parts"]))
+        cell["text"] = render_text(cell["parts"])
         self._pop_to_node(cell["node"])
 
     def _close_row(self, t: _Table) -> None:
@@ -208,10 +207,13 @@ class PageParser(HTMLParser):
                 self._start_row(t)
             else:
                 self._close_cell(t)
-            if tag == "th" and t.section == "thead":
+            if tag == "th" and any(outer.section == "thead" for outer in self._tables):
                 self.header_count += 1
-            node = self._push(tag)
-            t.cell = {"td": tag == "td", "parts": [], "node": node}
+            t.cell = {"text": "", "parts": [], "node": self._push(tag)}
+            if tag == "td":
+                for outer in self._tables:  # a cell also lies in the rows around its table
+                    if outer.row is not None:
+                        outer.row["cells"].append(t.cell)
             return
         if tag in ("td", "th", "tr", *_SECTIONS):
             return  # stray table markup outside any table is ignored
@@ -284,26 +286,24 @@ class PageParser(HTMLParser):
         while self._tables:
             self._close_table()
         self._finish_heading()
+        for row in self.rows:
+            row["cells"] = [cell["text"] for cell in row["cells"]]
         return self
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...`` as the comment that a browser takes it for."""
+        return self.parse_bogus_comment(i, report)
+
     def reset(self) -> None:
         super().reset()
         self._heading_parent: dict = {}
 
 
 def parse_page(html: str | None, phrase: str | None = None) -> PageParser:
-    """Parse one page; malformed markup never raises, it just yields fewer rows."""
+    """Parse one page; malformed markup is read as a browser reads it."""
     p = PageParser(phrase)
-    if html:
-        try:
-            p.feed(html)
-        except Exception:
-            pass
-        try:
-            p.finish()
-        except Exception:
-            pass
-    return p
+    p.feed(html or "")
+    return p.finish()
 
 
 ROW_TYPE = pa.struct([

@@ -8,10 +8,13 @@ a path that its own input reads from.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardtrend.session import work_path
 from boardtrend.sources.tables import HISTORY_SCHEMA
 
 
@@ -74,3 +77,21 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
         cond = [df[k].eqNullSafe(old[f"_old_{k}"]) for k in keys]
         new = df.join(old, cond, "left_anti")
     append_rows(new, path, partition_by)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None,
+                  source: str = "parquet") -> str:
+    """Write ``df`` as a new version and point catalog table ``name`` at it.
+
+    The catalog is switched only after the write has succeeded.
+    """
+    path = work_path(spark, "tables", name, f"v-{uuid.uuid4().hex[:12]}")
+    writer = df.write.format(source).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=source)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return path

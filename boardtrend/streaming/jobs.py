@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardtrend.operators import records as R
 from boardtrend.operators import series as S
@@ -38,6 +39,7 @@ from boardtrend.sources.tables import (
 from boardtrend.plans import pages as P
 
 AVAILABLE_NOW = {"availableNow": True}
+STAGED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("capture_date", T.DateType())])
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -96,34 +98,34 @@ def quarantine_stream(spark: SparkSession, base_dir: str, trigger: dict | None =
 def latest_ratio_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
     """Each series' current ratio, kept up to date as history rows arrive.
 
-    State across micro-batches is the staged history (each record once) and
-    the result table, partitioned by source.  A batch restages only new
-    records and recomputes the sources it touched, so late rows for older
-    minutes, replays and restarts all leave the same final result as a
-    batch run over the whole table.
+    State across micro-batches is the staged history and one resolved row per
+    series and minute.  A batch resolves only the minutes that it has rows
+    for, from all their staged rows, and writes them as a new version; late
+    rows, replays and restarts so leave the same result as a batch run over
+    the whole table.
     """
     prepare(spark)
     profiles = read_profiles(spark, base_dir)
-    staged, result = job_path(spark, base_dir, "latest", "staged"), job_path(spark, base_dir, "latest", "result")
+    staged, minutes = job_path(spark, base_dir, "latest", "staged"), job_path(spark, base_dir, "latest", "minutes")
+    minute = F.date_trunc("minute", "captured_at").alias("minute")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["capture_id", "row_order"]).withColumn(
-            "capture_date", F.to_date("captured_at"))
-        sinks.append_new_keys(spark, fresh, staged, ["capture_id", "row_order"], partition_by="capture_date")
-        touched = batch.select("source_id").distinct()
-        hist = spark.read.schema(HISTORY_SCHEMA).parquet(staged).join(touched, "source_id", "left_semi")
-        latest = S.latest_per_series(S.first_wins(S.observations(hist, profiles)))
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_id").parquet(result))
+        sinks.append_rows(sinks.with_capture_date(batch), staged, partition_by="capture_date")
+        touched = batch.select("source_id", minute).distinct()
+        dates = [r[0] for r in touched.select(F.to_date("minute")).distinct().collect()]  # the days of a season at most
+        rows = spark.read.schema(STAGED_SCHEMA).parquet(staged).where(
+            F.col("capture_date").isin(dates))
+        rows = rows.select(*HISTORY_COLUMNS, minute).join(touched, ["source_id", "minute"], "left_semi")
+        (S.first_wins(S.observations(rows, profiles)).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("append").partitionBy("batch_id").parquet(minutes))
 
     stream = stream_table(spark, base_dir, "observation_history", HISTORY_SCHEMA)
     run(stream, handle, job_path(spark, base_dir, "latest", "checkpoint"), trigger)
-    out = sinks.try_read(spark, result)
-    if out is None:
-        return S.latest_per_series(S.first_wins(S.observations(spark.createDataFrame([], HISTORY_SCHEMA),
-                                                                profiles)))
-    return out.select("source_id", "track", "college", "unit", "quota", "occurrence", "latest_label",
-                      "ratio", "applicants", "ratio_value")
+    built = sinks.try_read(spark, minutes)
+    if built is None:
+        return S.latest_per_series(S.first_wins(S.observations(spark.createDataFrame([], HISTORY_SCHEMA), profiles)))
+    newest = F.max("batch_id").over(Window.partitionBy("source_id", "label"))
+    return S.latest_per_series(built.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")))
 
 
 def compare_latest(streamed: DataFrame, batch: DataFrame) -> DataFrame:
@@ -144,22 +146,18 @@ def compare_latest(streamed: DataFrame, batch: DataFrame) -> DataFrame:
     return both.select(*S.SERIES_KEY, *values, same.alias("same"))
 
 
-def late_capture_reconcile_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Extracted rows streamed into records and merged into the saved history.
+def row_feed_records(spark: SparkSession, base_dir: str, job: str, trigger: dict | None = None) -> DataFrame:
+    """History rows of the row feed, read as a stream by ``job``.
 
     Rows of one capture may arrive in several batches; every batch stages
     its new rows and rebuilds the captures it touched from all their staged
     rows, writing them as a new version.  A batch that runs again after a stop
-    writes the same version again.  The final history takes each capture's
-    latest version once, keeps the old rows of captures already in the
-    starting history, and is stored as a table of its own.
+    writes the same version again.  Returns each capture's latest version.
     """
-    prepare(spark)
     profiles = read_profiles(spark, base_dir)
-    start = read_history(spark, base_dir)
-    staged = job_path(spark, base_dir, "reconcile", "staged")
-    versions = job_path(spark, base_dir, "reconcile", "records")
-    rejects = job_path(spark, base_dir, "reconcile", "rejects")
+    staged = job_path(spark, base_dir, job, "staged")
+    versions = job_path(spark, base_dir, job, "records")
+    rejects = job_path(spark, base_dir, job, "rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = sinks.try_read(spark, staged, ROW_CELLS_SCHEMA)
@@ -175,17 +173,32 @@ def late_capture_reconcile_stream(spark: SparkSession, base_dir: str, trigger: d
         sinks.append_new_keys(spark, rej, rejects, ["capture_id", "row_idx", "reason"])
 
     stream = stream_table(spark, base_dir, "row_cells", ROW_CELLS_SCHEMA)
-    run(stream, handle, job_path(spark, base_dir, "reconcile", "checkpoint"), trigger)
+    run(stream, handle, job_path(spark, base_dir, job, "checkpoint"), trigger)
     built = sinks.try_read(spark, versions)
     if built is None:
-        built = start.limit(0).withColumn("batch_id", F.lit(0))
-    latest = built.withColumn("_v", F.max("batch_id").over(Window.partitionBy("capture_id"))).where(
-        F.col("batch_id") == F.col("_v"))
-    path = job_path(spark, base_dir, "reconcile", f"history-{uuid.uuid4().hex[:12]}")
-    upsert(start, latest.select(*HISTORY_COLUMNS)).write.parquet(path)
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    newest = F.max("batch_id").over(Window.partitionBy("capture_id"))
+    return built.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).select(*HISTORY_COLUMNS)
+
+
+def stored_history(spark: SparkSession, history: DataFrame, base_dir: str, job: str) -> DataFrame:
+    """``history`` written as a table of its own below the folder of ``job``."""
+    path = job_path(spark, base_dir, job, f"history-{uuid.uuid4().hex[:12]}")
+    history.write.parquet(path)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 
+def late_capture_reconcile_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Extracted rows streamed into records and merged into the saved history.
+
+    The final history has each capture once, keeps the old rows of captures
+    already in the starting history, and is stored as a table of its own.
+    """
+    prepare(spark)
+    records = row_feed_records(spark, base_dir, "reconcile", trigger)
+    return stored_history(spark, upsert(read_history(spark, base_dir), records), base_dir, "reconcile")
+
+
 def capture_counts_windowed_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None,
                                    lateness: str = "36 hours") -> DataFrame:
     """Captures per source in ten-minute windows of capture time.
@@ -221,18 +234,17 @@ def capture_counts_windowed_stream(spark: SparkSession, base_dir: str, trigger:
         F.max_by("captures", "batch_id").alias("captures"))
 
 
-def ratio_capture_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Captures ingested as they arrive: records and rejects appended to history.
+def page_records(spark: SparkSession, base_dir: str, job: str, trigger: dict | None = None) -> DataFrame:
+    """History rows of stored pages, read as a stream by ``job``.
 
     Each batch runs the batch pipeline on its captures only; history appends
     skip captures already stored, so restarts and replays neither lose nor
-    double a capture.  Returns the history written by this stream.
+    double a capture.  Unusable captures go to quarantine.
     """
-    prepare(spark)
     profiles = read_profiles(spark, base_dir)
-    history = job_path(spark, base_dir, "capture", "history")
-    rejects = job_path(spark, base_dir, "capture", "rejects")
-    quarantine = job_path(spark, base_dir, "capture", "quarantine")
+    history = job_path(spark, base_dir, job, "history")
+    rejects = job_path(spark, base_dir, job, "rejects")
+    quarantine = job_path(spark, base_dir, job, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         status = capture_status(batch, profiles)
@@ -256,9 +268,28 @@ def ratio_capture_stream(spark: SparkSession, base_dir: str, trigger: dict | Non
         parsed.unpersist()
 
     stream = stream_table(spark, base_dir, "captures", CAPTURES_SCHEMA)
-    run(stream, handle, job_path(spark, base_dir, "capture", "checkpoint"), trigger)
+    run(stream, handle, job_path(spark, base_dir, job, "checkpoint"), trigger)
     out = sinks.try_read(spark, history)
     if out is None:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return out.select(*HISTORY_COLUMNS)
 
+
+def ratio_capture_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Captures ingested as they arrive; returns the history written by this stream."""
+    prepare(spark)
+    return page_records(spark, base_dir, "capture", trigger)
+
+
+def live_ratio_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Every series' current ratio over the saved history and all pages and row feeds that have arrived.
+
+    Each feed keeps its own progress, so a stop in one costs the other
+    nothing.  What both have brought so far extends the saved history, which
+    is stored before the ratios are read from it.
+    """
+    prepare(spark)
+    feed = row_feed_records(spark, base_dir, "live-rows", trigger)
+    pages = page_records(spark, base_dir, "live-pages", trigger)
+    season = stored_history(spark, upsert(upsert(read_history(spark, base_dir), feed), pages), base_dir, "live-rows")
+    return S.latest_per_series(S.first_wins(S.observations(season, read_profiles(spark, base_dir))))
