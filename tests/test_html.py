@@ -38,3 +38,11 @@ def test_tfoot_inside_tbody_and_th_rows():
 
 def test_render_text_collapses_spaces():
     assert render_text(["  a   b ", None, " c  "]) == "a b\nc"
+
+
+def test_nested_tables_and_marked_sections():
+    page = ("<table><thead><tr><th>a<td><table><tr><th>b</table></thead>"
+            "<tr><td>A<table><tr><td>x<td>y</table><td>B</table><![if IE]><table><tr><td>after</table>")
+    p = parse_page(page)
+    assert [r["cells"] for r in p.rows] == [["b"], [], ["Axy", "x", "y", "B"], ["x", "y"], ["after"]]
+    assert p.header_count == 2

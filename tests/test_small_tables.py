@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from boardtrend.plans import analytics, records, trend
+from boardtrend.plans import analytics, pages, records, trend
 from boardtrend.sources import sinks
 from boardtrend.sources.tables import HISTORY_SCHEMA, PROFILES_SCHEMA
 
@@ -60,3 +60,35 @@ def test_appended_history(spark, board):
     with pytest.raises(Exception):
         sinks.try_read(spark, f"{base}/observation_history.parquet", "no schema at all")
     assert sinks.try_read(spark, f"{base}/nothing") is None
+
+
+def test_reports_come_back_as_written(spark, board):
+    odd = ['a, "b"', "line\nbreak", "back\\slash", "z"]
+    base = board([(1, 0, r, u, "3", "9", "1 : 1") for r, u in enumerate(odd)]
+                 + [(2, 5, 0, "z", "3", "9", ""), (2, 5, 1, odd[0], "3", "9", "2 : 1"), (2, 5, 2, odd[0], "4", "9", "3 : 1")])
+    minutes = ["2026-09-09 01:00", "2026-09-09 01:05"]
+    for _ in range(2):
+        rows = sorted(trend.source_report_snapshot(spark, base).collect())
+        assert [(r["line"], r["labels"][1], r["ratios"]) for r in rows] == [
+            (1, "z", ["1 : 1", None]), (2, odd[0], ["1 : 1", "2 : 1"]), (3, odd[0], [None, "3 : 1"]),
+            (4, odd[2], ["1 : 1", None]), (5, odd[1], ["1 : 1", None])]
+        assert all(r["minutes"] == minutes and r["labels"][0] == "c" for r in rows)
+
+
+def test_intervals_of_equal_ratio(spark, board):
+    shown = ["1 : 1", "1 : 1", "", "1 : 1", "-", "1 : 1"]
+    base = board([(c, c, 0, "a", "3", "9", x) for c, x in enumerate(shown)] + [(9, 9, 0, "never", "3", "9", "")])
+    rows = sorted(analytics.ratio_change_intervals(spark, base).collect(), key=lambda r: r["valid_from"])
+    at = "2026-09-09 01:0{}".format
+    assert [(r["valid_from"], r["valid_to"], r["last_seen"], r["ratio"], r["labels"]) for r in rows] == [
+        (at(0), at(4), at(3), "1 : 1", 3), (at(4), at(5), at(4), "-", 1), (at(5), None, at(5), "1 : 1", 1)]
+
+
+def test_total_rows_beside_the_rows_above(spark):
+    rows = [(0, "thead", ["u", "a", "r"]), (1, "tbody", ["c", "u", "9", "1,200", "r"]), (2, "tbody", ["u", "30"]),
+            (3, "tbody", ["u", "c", "4"]), (4, "tbody", ["note"]), (5, "tbody", ["u", "x", "?", "r"]),
+            (6, "tbody", [" 합계 ", "1,234"]), (7, "tfoot", ["합계", "9", "1,300", "r"])]
+    feed = spark.createDataFrame([(1, "s", "track", 0, *row) for row in rows],
+                                 "capture_id long, source_id string, layout string, table_idx int, row_idx int, section string, cells array<string>")
+    got = sorted((r["total_no"], r["shown"], r["summed"], r["difference"]) for r in pages.total_differences(feed).collect())
+    assert got == [(1, 1234, 1234, 0), (2, 1300, 1234, 66)]

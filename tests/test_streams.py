@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from boardtrend.plans import analytics, history, operations
+from boardtrend.operators import series
+from boardtrend.plans import analytics, history, operations, season
 from boardtrend.sources.tables import read_captures, read_profiles
 from boardtrend.streaming import jobs
 
@@ -71,3 +72,18 @@ def test_reconcile_stream_survives_a_stop(spark, small, tmp_path, monkeypatch):
         with pytest.raises(Exception, match="stopped between"):
             jobs.late_capture_reconcile_stream(spark, base)
     _same(jobs.late_capture_reconcile_stream(spark, base), history.history_merge_upsert(spark, small))
+
+
+def test_live_ratios_cover_all_feeds_and_later_deliveries(spark, small, tmp_path):
+    base = str(tmp_path)
+    _folder(spark, small, base, "source_profiles", 1)
+    _folder(spark, small, base, "observation_history", 2)
+    for name, late in (("captures", "capture_id % 2 = 0"), ("row_cells", "row_idx % 2 = 0")):  # captures come in two halves
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        rows.where(f"not ({late})").write.parquet(f"{base}/{name}.parquet")
+    jobs.live_ratio_stream(spark, base)
+    for name, late in (("captures", "capture_id % 2 = 0"), ("row_cells", "row_idx % 2 = 0")):
+        spark.read.parquet(f"{small}/{name}.parquet").where(late).write.mode("append").parquet(f"{base}/{name}.parquet")
+    got = jobs.live_ratio_stream(spark, base)
+    whole = season.season_history(spark, small)
+    _same(got, series.latest_per_series(series.first_wins(series.observations(whole, read_profiles(spark, small)))))
