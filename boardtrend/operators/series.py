@@ -121,6 +121,13 @@ def source_latest_label(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("source_id").agg(F.max("label").alias("latest_label"))
 
 
+def source_minutes(history: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The distinct minute labels of each profiled source, from its capture times alone."""
+    zones = profiles.select("source_id", "time_zone")
+    return history.select("source_id", "captured_at").join(zones, "source_id").select(
+        "source_id", minute_label("captured_at", "time_zone").alias("label")).distinct()
+
+
 def latest_minute(history: DataFrame) -> DataFrame:
     """History rows of the captures in each source's latest minute."""
     last = history.groupBy("source_id").agg(F.max("captured_at").alias("_last"))
@@ -134,19 +141,22 @@ def at_latest_label(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(latest, "source_id").where(F.col("label") == F.col("latest_label"))
 
 
-def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Number each source's rows from 1 in ``order``, as column ``name``.
+def with_positions(df: DataFrame, order: list[Column], name: str = "position",
+                   keys: tuple[str, ...] = ("source_id",)) -> DataFrame:
+    """Number the rows of each group of ``keys`` from 1 in ``order``, as column ``name``.
 
-    Rows are range-partitioned by source and order, so that a large source
+    Rows are range-partitioned by keys and order, so that a large group
     spreads over many tasks; a row's number is its place in its own part plus
-    the rows of the source's earlier parts.
+    the rows of the group's earlier parts.  Null keys are equal.
     """
-    part = ["source_id", "_part"]
-    rows = df.repartitionByRange("source_id", *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    part = [*keys, "_part"]
+    rows = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("source_id").orderBy("_part")) - F.col("_rows")
+    before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("_rows")
     place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
-    return rows.withColumn("_place", place).join(sizes.select(*part, before.alias("_before")), part).select(
+    sizes = sizes.select(*[F.col(c).alias(f"_of_{c}") for c in part], before.alias("_before"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part]
+    return rows.withColumn("_place", place).join(sizes, same).select(
         *df.columns, (F.col("_before") + F.col("_place")).cast("bigint").alias(name))
 
 

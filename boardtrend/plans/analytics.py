@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardtrend.functions.text import is_total_row, parse_count, parse_ratio, strip
-from boardtrend.functions.time import LABEL_FORMAT, utc_hour
+from boardtrend.functions.time import LABEL_FORMAT, minute_label, utc_hour
 from boardtrend.operators import series as S
 from boardtrend.session import prepare
 from boardtrend.sources.sinks import publish_table
@@ -143,7 +143,7 @@ def series_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last minute of each series and the source minutes it misses between."""
     snaps = series_snapshots(spark, base_dir)
     ordinals = (
-        snaps.select("source_id", "label").distinct()
+        S.source_minutes(read_history(spark, base_dir), read_profiles(spark, base_dir))
         .withColumn("_i", F.row_number().over(Window.partitionBy("source_id").orderBy("label")))
     )
     spans = snaps.groupBy(*S.SERIES_KEY).agg(
@@ -328,25 +328,25 @@ def unit_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratio_movers_24h(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` series per source whose ratio rose most over its last 24 hours."""
-    snaps = series_snapshots(spark, base_dir)
-    labels = snaps.select("source_id", "label").distinct()
-    latest = labels.groupBy("source_id").agg(F.max("label").alias("_now"))
+    """The ``k`` series per source whose ratio rose most over its last 24 hours.
+
+    Compares a source's latest minute with its greatest minute at least 24
+    hours before; only the captures of those two are resolved.
+    """
+    prepare(spark)
+    history, profiles = read_history(spark, base_dir), read_profiles(spark, base_dir)
+    minutes = S.source_minutes(history, profiles)
+    latest = minutes.groupBy("source_id").agg(F.max("label").alias("_now"))
     cutoff = F.date_format(F.to_timestamp("_now", LABEL_FORMAT) - F.expr("INTERVAL 24 HOURS"), LABEL_FORMAT)
-    then = (
-        labels.join(latest, "source_id").where(F.col("label") <= cutoff)
-        .groupBy("source_id", "_now").agg(F.max("label").alias("_then"))
-    )
-    now_v = snaps.join(latest, "source_id").where(F.col("label") == F.col("_now")).select(
-        *S.SERIES_KEY, parse_ratio("ratio").alias("now_value")
-    )
-    then_v = snaps.join(then, "source_id").where(F.col("label") == F.col("_then")).select(
-        *S.SERIES_KEY, parse_ratio("ratio").alias("then_value")
-    )
-    key_eq = [now_v[c].eqNullSafe(then_v[c]) for c in S.SERIES_KEY]
-    both = now_v.join(then_v, key_eq).select(
-        *[now_v[c] for c in S.SERIES_KEY], "then_value", "now_value"
-    ).where(F.col("now_value").isNotNull() & F.col("then_value").isNotNull() & S.not_total())
+    compared = minutes.join(latest, "source_id").where(F.col("label") <= cutoff).groupBy("source_id").agg(
+        F.max("label").alias("_then"), F.first("_now").alias("_now"))
+    zones = profiles.select("source_id", "time_zone")
+    wanted = history.join(zones, "source_id").join(compared, "source_id").where(
+        minute_label("captured_at", "time_zone").isin(F.col("_then"), F.col("_now"))).select(*history.columns)
+    both = S.first_wins(S.observations(wanted, profiles)).groupBy(*S.SERIES_KEY).agg(
+        parse_ratio(F.min_by("ratio", "label")).alias("then_value"),
+        parse_ratio(F.max_by("ratio", "label")).alias("now_value"), F.count(F.lit(1)).alias("_minutes"),
+    ).where((F.col("_minutes") == 2) & F.col("now_value").isNotNull() & F.col("then_value").isNotNull() & S.not_total())
     both = both.withColumn("rise", F.col("now_value") - F.col("then_value"))
     w = Window.partitionBy("source_id").orderBy(F.desc("rise"), *series_order())
     ranked = both.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

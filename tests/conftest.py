@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import sys
 import tempfile
@@ -37,3 +38,34 @@ def small(data_root):
 @pytest.fixture(scope="session")
 def medium(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+T0 = dt.datetime(2026, 9, 9, 1, 0)
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Write tables, each given as rows of some columns; the others are null."""
+    from boardtrend.sources.tables import SCHEMAS
+
+    def write(**tables):
+        for name, rows in tables.items():
+            schema = SCHEMAS[name]
+            full = [tuple((dict.fromkeys(schema.names) | row).values()) for row in rows]
+            spark.createDataFrame(full, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+
+    return write
+
+
+@pytest.fixture
+def board(folder):
+    """Write one source's (capture, minute, row, unit, quota, applicants, ratio) records and its profile."""
+
+    def write(rows):
+        profile = {"source_id": "s", "layout": "standard", "label_columns": ["college", "unit"], "time_zone": "UTC"}
+        return folder(source_profiles=[profile], observation_history=[
+            {"capture_id": c, "source_id": "s", "captured_at": T0 + dt.timedelta(minutes=m), "row_order": r,
+             "college": "c", "unit": u, "quota": q, "applicants": a, "ratio": x} for c, m, r, u, q, a, x in rows])
+
+    return write

@@ -1,30 +1,9 @@
 """Jobs over small hand-made tables."""
 
-import datetime as dt
-
 import pytest
 
 from boardtrend.plans import analytics, pages, records, trend
 from boardtrend.sources import sinks
-from boardtrend.sources.tables import HISTORY_SCHEMA, PROFILES_SCHEMA
-
-T0 = dt.datetime(2026, 9, 9, 1, 0)
-
-
-@pytest.fixture
-def board(spark, tmp_path):
-    """Write a profile and the given (capture, minute, row, unit, quota, applicants, ratio) records."""
-
-    def write(rows):
-        profile = dict.fromkeys(PROFILES_SCHEMA.names) | {"source_id": "s", "layout": "standard", "label_columns": ["college", "unit"], "time_zone": "UTC"}
-        spark.createDataFrame([tuple(profile.values())], PROFILES_SCHEMA).write.parquet(f"{tmp_path}/source_profiles.parquet")
-        full = [dict.fromkeys(HISTORY_SCHEMA.names) | {
-            "capture_id": c, "source_id": "s", "captured_at": T0 + dt.timedelta(minutes=m), "row_order": r,
-            "college": "c", "unit": u, "quota": q, "applicants": a, "ratio": x} for c, m, r, u, q, a, x in rows]
-        spark.createDataFrame([tuple(f.values()) for f in full], HISTORY_SCHEMA).write.parquet(f"{tmp_path}/observation_history.parquet")
-        return str(tmp_path)
-
-    return write
 
 
 def test_replay_keeps_null_quotas_and_merges_blank_ones(spark, board):
