@@ -1,10 +1,10 @@
 """Detection and removal of personal data, and of the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Masking them is not enough where a word next to them occurs with hardly anyone
-else: how often words and entities occur together in the corpus says how many
-bits of an entity's information a word reveals.  Words that leave too little
-open are removed too.  Everything is built from DataFrame functions.
+Masking them is not enough where a word of the same text occurs with hardly
+anyone else: how often words and entities occur together in the corpus says how
+many bits of an entity's information a word reveals.  Words that leave too
+little open are removed too.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,15 +25,13 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 MARK = "\u0001"
-CONTEXT = 60  # characters on either side of an entity whose words may reveal it
-TERM = r"\p{L}{4,}+"
-WHOLE_TERM = rf"(?<=[^\p{{L}}]){TERM}(?=[^\p{{L}}])"  # not one that the context's edge cuts
+TERM = r"\p{L}[\p{L}\p{M}]*+"
+NAMING = r"^(?:\P{Ll}|.{4})"  # short words are removed only where they are written like names
 OPEN_BITS = 1.0  # a word must leave at least so much of an entity's information open
-SUPPORT = 3  # different texts in which a word and an entity must meet to count as related
 
 
 def find_all(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as structs of start, end, value, before and after, in code points."""
+    """Leftmost non-overlapping matches as structs of start, end and value, in code points."""
     parts = F.split(F.regexp_replace(F.translate(text, MARK, "\u0002"), pattern, f"{MARK}$0{MARK}"), MARK)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
     ends = F.aggregate(
@@ -46,7 +44,6 @@ def find_all(text: Column, pattern: str) -> Column:
         F.filter(F.sequence(F.lit(0), F.size(c["parts"]) - 1), lambda i: i % 2 == 1),
         lambda i: F.struct(
             F.get(c["ends"], i - 1).alias("start"), F.get(c["ends"], i).alias("end"), F.get(c["parts"], i).alias("value"),
-            F.right(F.get(c["parts"], i - 1), F.lit(CONTEXT)).alias("before"), F.left(F.get(c["parts"], i + 1), F.lit(CONTEXT)).alias("after"),
         ),
     )))
 
@@ -78,14 +75,13 @@ def base_entities(text: Column) -> Column:
 
 def _entities(text: Column, kind: str, order: int) -> Column:
     matches = F.filter(find_all(text, PATTERNS[kind]), lambda match: _valid(kind, match["value"]))
-    spans = F.transform(matches, lambda match: _span(match["start"], order, match["end"], match))
+    spans = F.transform(matches, lambda match: _span(match["start"], order, match["end"], match["value"]))
     needed = {"email": "@", "phone": "+"}.get(kind, "")  # a text without it is not searched
     return F.when(text.contains(needed) & text.rlike(PATTERNS[kind]), spans).otherwise(F.array())
 
 
-def _span(start: Column, order: int, end: Column, match: Column | None = None) -> Column:
-    text = [match[name] if match is not None else F.lit(None).cast("string") for name in ("value", "before", "after")]
-    return F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"), text[0].alias("value"), text[1].alias("before"), text[2].alias("after"))
+def _span(start: Column, order: int, end: Column, value: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"), value.alias("value"))
 
 
 def _listed(spans: Column) -> Column:
@@ -93,34 +89,68 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def _reveals(together: Column, documents: Column) -> Column:
+    """Whether a word leaves too little of an entity open: -log2 of the share of its documents that have the entity."""
+    return -F.log2(together / documents) < OPEN_BITS
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans of the words that reveal an entity next to them: text_key and spans, for texts that have any.
+    """Spans of the words that reveal an entity of the same text: text_key and terms, for texts that have any.
 
-    ``found`` has text_key and entities of every row.  With p the share of a
-    word's documents in which it stands next to the entity, the word leaves
-    -log2(p) bits of the entity's information open.
+    ``found`` has text_key and entities of every row, and the text of those with
+    entities.  A word that only one person's texts have reveals that person,
+    however few they are.
     """
-    texts = found.where(F.size("entities") > 0).groupBy("text_key").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"))
-    mentions = texts.select("text_key", "copies", F.explode("entities").alias("e"))
-    near = F.concat(
-        F.transform(find_all(F.col("e.before"), WHOLE_TERM), lambda t: _term(t, F.col("e.start") - F.length(F.col("e.before")))),
-        F.transform(find_all(F.col("e.after"), WHOLE_TERM), lambda t: _term(t, F.col("e.end"))),
+    texts = stored(
+        found.where(F.size("entities") > 0).groupBy("text_key")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("text").alias("text")), "texts",
     )
-    entity = F.concat_ws(":", F.col("e.kind").cast("string"), F.lower("e.value"))
-    context = stored(mentions.select("text_key", "copies", entity.alias("entity"), F.explode(near).alias("t")).select("text_key", "copies", "entity", "t.*"), "contexts")
-    pairs = (
-        context.select("text_key", "copies", "entity", "term").distinct()
-        .groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).where(F.col("texts") >= SUPPORT)
-    )
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    occurrences = words.groupBy("term").agg(F.count("*").alias("documents"))
-    revealing = pairs.join(occurrences, "term").where(-F.log2(F.col("together") / F.col("documents")) < OPEN_BITS).select("entity", "term")
-    spans = context.join(revealing, ["entity", "term"]).select("text_key", "start", "end").distinct()
-    return spans.groupBy("text_key").agg(F.collect_list(_span(F.col("start"), KINDS.index("term"), F.col("end"))).alias("terms"))
+    words = texts.select("text_key", "copies", F.explode(_words(F.col("text"))).alias("term"))
+    occurrences = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+    # A word whose documents mostly have no entity at all reveals none.
+    near = words.groupBy("term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    rare = near.join(occurrences, "term").where(_reveals(F.col("together"), F.col("documents"))).select("term", "texts", "documents")
+    rare = stored(words.join(rare, "term"), "rare-words")
+    alone = rare.where(_reveals(F.col("copies"), F.col("documents"))).select("text_key", "term")
+    shared = _shared_terms(texts, rare.where("texts > 1"))
+    terms = alone.union(shared).groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    return texts.join(terms, "text_key").select("text_key", _places(F.col("text"), F.col("terms"), F.col("entities")).alias("terms")).where(F.size("terms") > 0)
+
+
+def _shared_terms(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """text_key and term where a word reveals an entity that several texts have.
+
+    Entities of the same texts meet the same words, so they are counted as one.
+    """
+    entity = F.transform("entities", lambda e: F.concat_ws(":", e["kind"].cast("string"), F.lower(e["value"])))
+    mentions = texts.select("text_key", F.explode(F.array_distinct(entity)).alias("entity"))
+    same = [F.bit_xor(F.xxhash64(F.lit(seed), "text_key")).alias(f"same_{seed}") for seed in range(2)]
+    groups = mentions.groupBy("entity").agg(F.count("*").alias("size"), *same).where("size > 1")
+    group = ["size", "same_0", "same_1"]
+    members = mentions.join(groups, "entity").select("text_key", *group).distinct()
+    pairs = stored(rare.join(members, "text_key"), "word-pairs")
+    together = pairs.groupBy(*group, "term").agg(F.sum("copies").alias("together"), F.first("documents").alias("documents"))
+    revealing = together.where(_reveals(F.col("together"), F.col("documents"))).select(*group, "term")
+    return pairs.join(revealing, [*group, "term"]).select("text_key", "term")
+
+
+def _places(text: Column, terms: Column, entities: Column) -> Column:
+    """Spans of every occurrence of the terms outside the entities."""
+    parts = F.split(F.regexp_replace(F.translate(text, MARK, "\u0002"), TERM, f"{MARK}$0{MARK}"), MARK)
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
+    def step(seen: Column, part: Column) -> Column:
+        end = seen["at"] + F.length(part)
+        inside = F.exists(entities, lambda e: (e["start"] < end) & (seen["at"] < e["end"]))
+        spans = F.when(F.array_contains(terms, F.lower(part)) & part.rlike(NAMING) & ~inside, F.array_append(seen["spans"], _span(seen["at"], KINDS.index("term"), end, part)))
+        return F.struct(end.alias("at"), F.coalesce(spans, seen["spans"]).alias("spans"))
 
-def _term(match: Column, shift: Column) -> Column:
-    return F.struct((match["start"] + shift).alias("start"), (match["end"] + shift).alias("end"), F.lower(match["value"]).alias("term"))
+    return F.aggregate(parts, begin, step, lambda seen: seen["spans"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -131,9 +161,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     as empty.  Equal texts have equal spans.  Other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = stored(texts.select("doc_id", F.md5("text").alias("text_key"), base_entities(F.col("text")).alias("entities")), "entities")
+    found = texts.select("doc_id", F.md5("text").alias("text_key"), base_entities(F.col("text")).alias("entities"), "text")
+    found = stored(found.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))), "entities")
     none = F.array().cast(found.schema["entities"].dataType)
-    return found.join(revealing_terms(texts, found), "text_key", "left").withColumn("terms", F.coalesce("terms", none))
+    return found.drop("text").join(revealing_terms(texts, found), "text_key", "left").withColumn("terms", F.coalesce("terms", none))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

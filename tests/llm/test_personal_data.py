@@ -52,6 +52,20 @@ def test_words_that_reveal_an_entity(spark):
     assert {row["doc_id"]: row["text"] for row in sanitise(docs).collect()}[2] == "number 2: please write  at [email] today"
 
 
+def test_words_that_reveal_an_entity_of_few_texts(spark):
+    """Made-up people, each with an address in one or two texts: at the edge of a text, far from the address, or with a short name."""
+    far = "please write to someone today " * 10
+    rows = [
+        (0, f"Quimby {far}q@mail.test"), (1, f"o@mail.test, {far}Orr"), (2, f"Zelda z@mail.test {far}"), (3, f"{far} z@mail.test zelda"),
+        (4, f"Marge m@mail.test {far}"), (5, f"Marge {far}"), (6, "v@mail.test Vance"), (7, "w@mail.test Vance"),
+    ]
+    rows += [(10 + i, far + "mail test") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    found = {row["doc_id"]: [texts[row["doc_id"]][t["start"] : t["end"]] for t in row["terms"]] for row in find_personal_data(docs).collect()}
+    assert {doc_id: terms for doc_id, terms in found.items() if terms} == {0: ["Quimby"], 1: ["Orr"], 2: ["Zelda"], 3: ["zelda"]}
+
+
 def test_odd_tables(odd_docs, no_docs):
     assert find_personal_data(odd_docs).count() == odd_docs.count()
     assert sanitise(odd_docs).count() == odd_docs.count()
