@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ END_ID = 1
 STEP_SEQUENCES = 8  # a step group holds the tokens of about so many of the longest sequences
 CACHED_CHUNKS = 300_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACE_IN_RUN = re.compile(r"\s (?!\S)")
 
 Piece = tuple[int, int, int]  # length, document, start
 
@@ -49,12 +51,12 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if "  " in text:  # runs of spaces are split by what follows them
+        if "  " in text or SPACE_IN_RUN.search(text):  # runs of white space are split by what follows them
             return self._encode(text)
         if len(self._known) > CACHED_CHUNKS:
             self._known.clear()
         known = self._known
-        head, *rest = text.split(" ")  # the pattern never joins what lies before a single space and after it
+        head, *rest = text.split(" ")  # the pattern joins across a space only within a run of white space
         found = [self._encode(head)]
         for chunk in rest:
             ids = known.get(chunk)

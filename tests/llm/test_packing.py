@@ -33,7 +33,7 @@ def test_every_token_is_packed_once(documents, odd_docs):
 
 
 def test_spaces_are_tokenised_like_the_whole_text(spark):
-    texts = ["a  b", "a   b", " a", "a ", "a \n b", "x\n\n y", "a   b", "it's 12 o'clock <|endoftext|> now", "  ", "a\t b 3.5%"]
+    texts = ["a  b", "a   b", " a", "a ", "a \n b", "x\n\n y", "a   b", "it's 12 o'clock <|endoftext|> now", "  ", "a\t b 3.5%", "a \u00a0 \u00a0 b", "a\n \n b", "a\u3000 \u2003b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
