@@ -32,6 +32,7 @@ END_ID = 1
 STEP_SEQUENCES = 8  # a step group holds the tokens of about so many of the longest sequences
 CACHED_CHUNKS = 300_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}  # has this id in a text too, as in the vocabulary's JSON file
 SPACE_IN_RUN = re.compile(r"\s (?!\S)")
 
 Piece = tuple[int, int, int]  # length, document, start
@@ -43,14 +44,19 @@ class Tokenizer:
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
+    def _encode_special(self, text: str) -> bytes:
+        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in SPECIAL):
+            return self._encode_special(text)
         if "  " in text or SPACE_IN_RUN.search(text):  # runs of white space are split by what follows them
             return self._encode(text)
         if len(self._known) > CACHED_CHUNKS:

@@ -10,7 +10,6 @@ from boardtrend.llm.packing import pack
 
 def test_every_token_is_packed_once(documents, odd_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for docs in (documents, odd_docs):
         rows = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).collect()
         ids = {row["doc_id"]: np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1], "<u4") for row in rows}
@@ -33,10 +32,9 @@ def test_every_token_is_packed_once(documents, odd_docs):
 
 
 def test_spaces_are_tokenised_like_the_whole_text(spark):
-    texts = ["a  b", "a   b", " a", "a ", "a \n b", "x\n\n y", "a   b", "it's 12 o'clock <|endoftext|> now", "  ", "a\t b 3.5%", "a \u00a0 \u00a0 b", "a\n \n b", "a\u3000 \u2003b"]
+    texts = ["a  b", "a   b", " a", "a ", "a \n b", "x\n\n y", "a   b", "it's 12 o'clock <|endoftext|> now", "  ", "a\t b 3.5%", "a \u00a0 \u00a0 b", "a\n \n b", "a  <|endoftext|>\n <|endoftext|>b", "a\u3000 \u2003b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     whole = {row["doc_id"]: row["ids_crc32"] for row in pack(docs.repartition(10)).where("length = doc_tokens").collect()}
     assert len(whole) == len(texts)
     for i, text in enumerate(texts):
