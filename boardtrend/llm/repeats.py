@@ -1,12 +1,11 @@
 """Removal of passages that an earlier document has too.
 
-Every word starts a suffix of its document.  Of the suffix tree over all
-documents only the nodes 13 words deep matter: one that suffixes of several
-documents pass is a repeated passage.  A first pass finds the few prefixes that
-occur more than once; only suffixes behind those are sorted.  Sorting deals them
-out by ranges of their path from the root, short prefixes where suffixes are few
-and longer ones where they are many, so each group fits its task; in a group,
-the suffixes below one node lie side by side.
+Every run of 13 words is a window, known by a 64-bit hash of its words, its
+path.  One that several documents have is a repeated passage; longer passages
+are rows of such windows.  A first pass finds the few runs of five words that
+occur more than once; only windows with those are sorted.  Sorting deals them
+out by ranges of the hash, so each group fits its task, and equal windows lie
+side by side.
 """
 
 from __future__ import annotations
