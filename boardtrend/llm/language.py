@@ -22,7 +22,7 @@ from boardtrend.llm.words import HashIndex, blocks, mix
 
 WORD = re.compile(r"[^\W\d_]+")
 WORD_MARK = "▁"  # the vocabulary's sign for the beginning of a word
-WORD_LETTERS = 32  # longer words are scored in parts of this length
+WORD_LETTERS = 32  # longer words are learned and scored in parts of this length
 TRAINING_DOCS = 4_000  # of each language, about
 TRAINING_WORDS = 300_000  # the most frequent pairs of word and language among them
 ROUNDS = 4
@@ -120,7 +120,7 @@ def train(docs: DataFrame, vocabulary: str) -> tuple[list[str], PieceModel]:
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, TRAINING_DOCS / sizes[lang]))]) if sizes else F.lit(None)
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]) if sizes else docs.limit(0)
     counted = (
-        picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+        picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{WORD_LETTERS}}})"))).alias("word"))
         .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(TRAINING_WORDS).toArrow()
     )
     found = counted["word"].combine_chunks().dictionary_encode() if counted.num_rows else pa.array([], pa.string()).dictionary_encode()

@@ -28,6 +28,14 @@ def test_held_out_accuracy(spark, medium):
     assert sum(row["lang"] == row["lang_pred"] for row in held) / len(held) > 0.97
 
 
+def test_all_of_a_long_run_is_learned(spark):
+    """Made-up languages that differ only after 32 letters without a space."""
+    rows = [(i, "o" * 32 + "nt"[i % 2] * 32, "xy"[i % 2]) for i in range(8)]
+    languages, model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), VOCABULARY)
+    asked = spark.createDataFrame([(0, "n" * 8), (1, "t" * 8)], "doc_id long, text string")
+    assert {row["doc_id"]: row["lang_pred"] for row in identify(asked, languages, model).collect()} == {0: "x", 1: "y"}
+
+
 def test_odd_texts(odd_docs, no_docs):
     languages, model = train(odd_docs, VOCABULARY)
     found = identify(odd_docs, languages, model).collect()
