@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardtrend.llm.tables import read_table
+from boardtrend.llm.tables import map_batches, read_table
 from boardtrend.llm.words import LETTERS, HashIndex, blocks, find_words, gram_hashes, word_hashes
 
 SEED_WORDS = 5
@@ -60,7 +60,7 @@ def _word_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, i
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(counts[seen], total))], ["word", "n"])
 
     counts, total = np.zeros(len(vocabulary), np.int64), 0
-    for word, n in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():  # the vocabulary's size at most
+    for word, n in docs.select("text").transform(map_batches, count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():  # the vocabulary's size at most
         if word < 0:
             total = n
         else:
@@ -140,7 +140,7 @@ def _find_block(docs: DataFrame, items: pa.Table, item_type: str, similarity: fl
                         "first_word": [int(row[1]) for row in rows], "last_word": [int(row[2]) for row in rows],
                     })
 
-    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {id_type}, item_id {item_type}, similarity double, first_word long, last_word long")
+    return docs.select("doc_id", "text").transform(map_batches, search, f"doc_id {id_type}, item_id {item_type}, similarity double, first_word long, last_word long")
 
 
 def _passages(doc: np.ndarray, item: np.ndarray, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[int, int, int, int]]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardtrend.llm.tables import read_table, stored
+from boardtrend.llm.tables import map_batches, read_table, stored
 
 BUCKET_BYTES = 64 << 20
 ROW_BYTES = 64  # a record's share of a table besides its text
@@ -109,7 +109,7 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
     local = stored(
         records.select("doc_id", "content", "spread", "bucket").repartitionById(buckets, F.col("bucket"))
         .select("doc_id", "content", "spread")
-        .mapInArrow(_group_bucket, f"doc_id {id_type}, keep_id {id_type}, group_size long, text_sha256 string, spread boolean"),
+        .transform(map_batches, _group_bucket, f"doc_id {id_type}, keep_id {id_type}, group_size long, text_sha256 string, spread boolean"),
         "bucket-groups",
     )
     columns = ["doc_id", "keep_id", "group_size", "text_sha256"]

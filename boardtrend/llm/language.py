@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardtrend.llm.tables import read_table
+from boardtrend.llm.tables import map_batches, read_table
 from boardtrend.llm.words import HashIndex, blocks, mix
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -177,7 +177,7 @@ def identify(docs: DataFrame, languages: list[str], model: PieceModel) -> DataFr
                 )
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", has_letter.alias("has_letter")).mapInArrow(score, f"doc_id {id_type}, lang_pred string, score double")
+    return docs.select("doc_id", "text", has_letter.alias("has_letter")).transform(map_batches, score, f"doc_id {id_type}, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -24,7 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from boardtrend.llm.tables import read_table
+from boardtrend.llm.tables import map_batches, read_table
 from boardtrend.llm.words import blocks
 
 TIERS = (2048, 1024, 512, 256)
@@ -173,7 +173,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, tiers: tuple[int, ..
                 )
             part = following
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select("doc_id", "text").transform(
+        map_batches,
         pack_split,
         f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tier long, step_group long",
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardtrend.llm.tables import read_table, stored
+from boardtrend.llm.tables import map_batches, read_table, stored
 from boardtrend.llm.words import blocks, find_words, gram_hashes, join_words, word_hashes
 
 WINDOW = 13
@@ -59,7 +59,7 @@ def _repeated_prefixes(docs: DataFrame, window: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64))], ["prefix"])
 
     bit = F.col("prefix").bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    repeated = docs.select("text").mapInArrow(prefixes, "prefix long").groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = docs.select("text").transform(map_batches, prefixes, "prefix long").groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     rows = repeated.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     marks = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for bucket, bits in rows:  # 2 ** FILTER_BITS bits in all at most
@@ -119,9 +119,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     ["path", "doc_id", "word"],
                 )
 
-    leaves = docs.mapInArrow(suffixes, "path long, doc_id long, word int")
+    leaves = docs.transform(map_batches, suffixes, "path long, doc_id long, word int")
     groups = leaves.repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id")
-    found = stored(groups.mapInArrow(_repeats_in_group, "doc_id long, word int, path long"), "repeats")
+    found = stored(groups.transform(map_batches, _repeats_in_group, "doc_id long, word int, path long"), "repeats")
     unsettled = found.where("path is not null")  # of two paths a group at most
     firsts = unsettled.groupBy("path").agg(F.min("doc_id").alias("first_doc"))
     settled = unsettled.join(firsts, "path").where("doc_id > first_doc")
@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     ["doc_id", "n_words", "n_removed", "text"],
                 )
 
-    return docs.select("doc_id", "text").join(starts, "doc_id", "left").mapInArrow(cut, f"doc_id {id_type}, n_words long, n_removed long, text string")
+    return docs.select("doc_id", "text").join(starts, "doc_id", "left").transform(map_batches, cut, f"doc_id {id_type}, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardtrend.llm.components import connected_components
-from boardtrend.llm.tables import read_table, stored
+from boardtrend.llm.tables import map_batches, read_table, stored
 from boardtrend.llm.words import LOWER, blocks, find_words, join_words
 
 SHINGLE_WORDS = 4
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                 found = [fingerprint(text, start[a:b], end[a:b], shingle_words) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {id_type}, fingerprint long")
+    return docs.select("doc_id", "text").transform(map_batches, compute, f"doc_id {id_type}, fingerprint long")
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
@@ -172,7 +172,7 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, bucket_rows: int
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
                 begin = stop
 
-    return met.select("values").mapInArrow(compare, "a long, b long").distinct()
+    return met.select("values").transform(map_batches, compare, "a long, b long").distinct()
 
 
 def _signed(bits: int) -> int:

@@ -1,18 +1,39 @@
-"""Reading the corpus tables, and the shared folder for intermediate ones."""
+"""Reading the corpus tables, running Python code over them, and the shared folder for intermediate ones."""
 
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+import boardtrend
 from boardtrend.session import fresh_path
 
+_SENT: dict[str, tempfile.TemporaryDirectory] = {}  # by application; the folders go when this process ends
+
+
+def send_code(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, whose machines may not have it."""
+    context = spark.sparkContext
+    if context.applicationId not in _SENT:
+        folder = tempfile.TemporaryDirectory(prefix="boardtrend-code-")
+        home = os.path.dirname(os.path.abspath(boardtrend.__file__))
+        context.addPyFile(shutil.make_archive(os.path.join(folder.name, "boardtrend"), "zip", os.path.dirname(home), "boardtrend"))
+        _SENT[context.applicationId] = folder
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` for functions that use this package."""
+    send_code(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a table; Python workers then find this package where the calling process did."""
-    home = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    spark.sparkContext.environment.setdefault("PYTHONPATH", home)
+    """Read table ``name`` of a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardtrend.llm.tables import read_table
+from boardtrend.llm.tables import map_batches, read_table
 from boardtrend.llm.words import LETTERS, HashIndex, blocks, find_words, word_hashes
 
 CATEGORIES = ("quality", "toxic")
@@ -125,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATE
                 words = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], words], [*part.schema.names[:-1], "words"])
 
-    found = rows.mapInArrow(shorten, ", ".join(["fold long", *[f"{name} double" for name in names], "words array<long>"])).toArrow()
+    found = rows.transform(map_batches, shorten, ", ".join(["fold long", *[f"{name} double" for name in names], "words array<long>"])).toArrow()
     words = found["words"].combine_chunks()
     words = words if isinstance(words, pa.ListArray) else pa.array([], pa.list_(pa.int64()))
     texts = np.repeat(np.arange(found.num_rows), words.value_lengths().to_numpy())
@@ -150,7 +150,7 @@ def classify(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = C
             for part in blocks(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, chain.predict(part.column("text")).T)], ["doc_id", *names])
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, ", ".join([f"doc_id {id_type}", *[f"{name} double" for name in names]]))
+    scored = docs.select("doc_id", "text").transform(map_batches, score, ", ".join([f"doc_id {id_type}", *[f"{name} double" for name in names]]))
     return scored.withColumn("rejected", F.col(names[-1]) > threshold)
 
 
