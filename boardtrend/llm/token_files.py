@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,19 @@ from tokenizers import Tokenizer
 
 from boardtrend.llm.tables import map_batches, read_table
 from boardtrend.llm.wavelet import BITS, WaveletMatrix
-from boardtrend.llm.words import blocks
+from boardtrend.llm.words import LOWER, blocks
 from boardtrend.session import fresh_path
 
 END_ID = 1  # follows every document
 SHARD_TOKENS = 1 << 22
-CACHED_WORDS = 500_000
+CACHED_IDS = 4_000_000
+
+# A word is never encoded together with what follows white space, nor with punctuation behind its last letter.
+# An apostrophe may belong to the letters after it, and a bar to a special token.
+_SPACE, _LETTER, _MARK = np.zeros((3, 256), bool)
+_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[[byte for byte in range(33, 127) if not chr(byte).isalnum() and chr(byte) not in "'|"]] = True
 
 
 class WordEncoder:
@@ -39,41 +47,54 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         if self._tokenizer.get_vocab_size() > 1 << BITS:
             raise ValueError(f"ids of {path} need more than {BITS} bits")
-        self._known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}  # place of a word's ids in the arrays
+        self._length, self._ids = np.empty(0, np.int64), np.empty(0, np.uint16)
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of distinct words; those met before are not encoded again."""
+    def _find(self, words: list[str]) -> np.ndarray:
+        """Places of distinct words' ids; only words not met before are encoded."""
+        if len(self._known) + len(self._ids) > CACHED_IDS:
+            self._forget()
         new = [word for word in words if word not in self._known]
-        encoded = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        fresh = {word: np.array(found.ids, np.uint16) for word, found in zip(new, encoded, strict=True)}
-        ids = [fresh[word] if word in fresh else self._known[word] for word in words]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        self._known.update((word, found) for word, found in fresh.items() if len(word) < 64)
-        return ids
+        ids = [found.ids for found in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
+        self._length = np.concatenate([self._length, np.fromiter(map(len, ids), np.int64, len(ids))])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint16)])
+        return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after the other, ``end_id`` after each, and the number of ids of each text."""
-        parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
-        words = parts.flatten().dictionary_encode()
-        ids = self._ids(words.dictionary.to_pylist())
-        length = np.array([len(found) for found in ids], np.int64)
-        begin, flat = np.cumsum(length) - length, np.concatenate([*ids, np.empty(0, np.uint16)])
-
-        word = words.indices.to_numpy()
-        number = length[word]  # of ids, for every word of the texts
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+        bounds = bounds - bounds[0]
+        if b"<|" not in data.tobytes():  # special tokens are read as they are written, all else in lower case
+            data = LOWER[data]
+        cut = _SPACE[data]
+        cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        cut = np.r_[cut, True]
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+
+        word = self._find(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        number = self._length[word]  # of ids, for every piece of the texts
         before = np.r_[0, np.cumsum(number)]
+        begin = np.cumsum(self._length) - self._length
         source = np.arange(before[-1]) + np.repeat(begin[word] - before[:-1], number)
-        text_start = before[np.r_[0, np.cumsum(pc.list_value_length(parts).to_numpy())]]
-        n_ids = np.diff(text_start)
+        n_ids = np.diff(before[np.searchsorted(cuts, bounds)])
         out = np.full(len(source) + len(texts), end_id, np.uint16)
-        out[np.arange(len(source)) + np.repeat(np.arange(len(texts)), n_ids)] = flat[source]
+        out[np.arange(len(source)) + np.repeat(np.arange(len(texts)), n_ids)] = self._ids[source]
         return out, n_ids + 1
 
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> WordEncoder:
     """One encoder for all tasks of a worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return WordEncoder(path)
 
 

@@ -9,7 +9,7 @@ from boardtrend.llm.token_files import find_token, read_documents, write_token_f
 from boardtrend.llm.wavelet import WaveletMatrix
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-SPECIAL = ["one<|endoftext|> two", "a  b\tc\n\n d", " ́e ́", "ΟΔΟΣ ΣΑΣ", "don't  DON'T 12 345", "x" * 3000 + " " * 3000]  # made up
+SPECIAL = ["one<|endoftext|> two", "a  b\tc\n\n d", " ́e ́", "ΟΔΟΣ ΣΑΣ", "don't  DON'T 12 345 a.'s b,'s'T ends.Start(x)y &lt;=\u0338 x\u0338=\u0338 v|<|endoftext|>|w <|ENDOFTEXT|>", "x" * 3000 + " " * 3000]  # made up
 
 
 @pytest.mark.parametrize("length", [0, 1, 7, 8, 2048, 5000, 40_001])
