@@ -1,39 +1,12 @@
 """Rebuild full records from table rows shortened by merged cells.
 
 A ratio board merges cells vertically: a college name is printed once and the
-rows below it leave that cell out.  The number of cells in a row therefore
-says which fields it carries.  A *layout* maps each row width to the fields it
-holds, names the *anchor* widths whose cells are remembered, and fills every
-omitted field from the latest earlier anchor of the same capture.
+rows below it leave that cell out.  The rules of ``rules.LAYOUT_RULES`` say which
+fields a row shows at each number of cells; a source's profile names its layout.
+A layout without rules yields no record.
 
-The whole rule set compiles to Column expressions evaluated in one window
-partitioned by ``capture_id`` and ordered by ``row_idx``: no Python runs per
-row, and one capture (one page, a bounded number of rows) is the largest unit
-any task has to hold.
-
-Layouts, by cell count (``c`` college, ``u`` unit, ``q`` quota, ``a``
-applicants, ``r`` ratio, ``t`` track, ``d`` division, ``s`` practical subject;
-bold anchors are marked with ``*``):
-
-============ =================================================================
-standard     5* = c,u,q,a,r;  4 = u,q,a,r;  other widths: right-aligned
-practical    5* = t,u,q,a,r;  6* = t,u,s,q,a,r (unit gets the subject);
-             4 = u,q,a,r;  other: right-aligned
-track        6* = t,c,u,q,a,r;  5 = c,u,q,a,r;  4 = u,q,a,r;  3 = u,c,a;
-             2 = u,a;  other: right-aligned
-division     6* = d,c,u,q,a,r;  5 = c,u,q,a,r;  4 = u,q,a,r;  2 = u,a with
-             the anchor's quota and ratio;  other: right-aligned
-heading      5 = (ignored),u,q,a,r with a constant college; others rejected
-keyword      5 = c,u,q,a,r after a unit keyword test; others rejected
-============ =================================================================
-
-*Right-aligned* rows read from the right: ratio is the last cell, applicants
-the second last (or ``""``); with three or more cells the quota is the third
-last and the unit the first cell, else both are carried.
-
-``heading`` and ``keyword`` sources flagged ``legacy`` keep the behaviour of
-their older sheets: every 5-cell record is emitted twice, and any other row
-repeats the latest earlier 5-cell record.
+One capture (one page, a bounded number of rows) is the largest unit any task has
+to hold.
 """
 
 from __future__ import annotations
@@ -41,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LAYOUTS = ("standard", "practical", "track", "division", "heading", "keyword")
+from boardtrend.operators.rules import LAYOUT_RULES, Rule, layouts_reading
 
-RECORD_FIELDS = ("track", "division", "college", "unit", "quota", "applicants", "ratio")
+LAYOUTS = ("standard", "practical", "track", "division", "heading", "keyword")
 
 # Label fields each layout fills; the rest of the record fields are NULL.
 LAYOUT_LABELS = {
@@ -65,199 +38,16 @@ EXPECTED_WIDTHS = {
     "heading": [5],
 }
 
-# Text that joins a unit and its practical-exam subject on practical boards.
-PRACTICAL_UNIT_FORMAT = "%s (실기: %s)"
-
-
-
-def _empty() -> Column:
-    return F.lit("")
-
-
-def _null() -> Column:
-    return F.lit(None).cast("string")
-
-
-def _n() -> Column:
-    return F.size("cells")
-
-
-def _cell(i: int) -> Column:
-    """Cell ``i`` counted from the left, 0-based; NULL when absent."""
-    return F.get(F.col("cells"), i)
-
-
-def _from_end(k: int) -> Column:
-    """Cell ``k`` counted from the right, 1-based; NULL when absent."""
-    return F.get(F.col("cells"), _n() - k)
-
-
-def _record(track=None, division=None, college=None, unit=None, quota=None,
-            applicants=None, ratio=None) -> Column:
-    track, division, college, unit, quota, applicants, ratio = (
-        _null() if v is None else v for v in (track, division, college, unit, quota, applicants, ratio)
-    )
-    return F.struct(
-        track.alias("track"),
-        division.alias("division"),
-        college.alias("college"),
-        unit.alias("unit"),
-        quota.alias("quota"),
-        applicants.alias("applicants"),
-        ratio.alias("ratio"),
-    )
-
-
-def _layout_is(name: str) -> Column:
-    return F.col("layout") == F.lit(name)
-
 
 def keyword_survives() -> Column:
     """Keyword test: rows of 3+ cells need a keyword inside their second cell."""
-    hit = F.exists(F.col("keywords"), lambda k: _cell(1).contains(k))
-    return (_n() < 3) | F.coalesce(hit, F.lit(False))
+    hit = F.exists(F.col("keywords"), lambda k: F.get("cells", F.lit(1)).contains(k))
+    return (F.size("cells") < 3) | F.coalesce(hit, F.lit(False))
 
 
-def select_rows(rows: DataFrame) -> DataFrame:
+def select_rows(rows: DataFrame, rules: list[Rule] = LAYOUT_RULES) -> DataFrame:
     """Drop the rows a layout never reads (the keyword test of keyword boards)."""
-    return rows.where(~_layout_is("keyword") | keyword_survives())
-
-
-def _anchor_condition() -> Column:
-    n = _n()
-    return (
-        F.when(_layout_is("standard"), n == 5)
-        .when(_layout_is("practical"), n.isin(5, 6))
-        .when(_layout_is("track"), n == 6)
-        .when(_layout_is("division"), n == 6)
-        .otherwise(n == 5)
-    )
-
-
-def _anchor_record() -> Column:
-    """The values an anchor row leaves for the rows below it."""
-    n = _n()
-    c = _cell
-    practical_unit = F.when(n == 6, F.format_string(PRACTICAL_UNIT_FORMAT, c(1), c(2))).otherwise(c(1))
-    return (
-        F.when(_layout_is("standard"), _record(college=c(0), unit=c(1), quota=c(2)))
-        .when(
-            _layout_is("practical"),
-            _record(track=c(0), unit=practical_unit, quota=F.when(n == 6, c(3)).otherwise(c(2))),
-        )
-        .when(_layout_is("track"), _record(track=c(0), college=c(1), unit=c(2), quota=c(3)))
-        .when(
-            _layout_is("division"),
-            _record(division=c(0), college=c(1), unit=c(2), quota=c(3), ratio=c(5)),
-        )
-        .otherwise(_row_record_five())
-    )
-
-
-def _row_record_five() -> Column:
-    """Record of a 5-cell row on a heading or keyword board."""
-    c = _cell
-    college = F.when(_layout_is("heading"), F.col("constant_college")).otherwise(c(0))
-    return _record(college=college, unit=c(1), quota=c(2), applicants=c(3), ratio=c(4))
-
-
-def _carried(field: str) -> Column:
-    return F.coalesce(F.col("_carry")[field], _empty())
-
-
-def _right_aligned(track=None, division=None, college=None) -> Column:
-    n = _n()
-    return _record(
-        track=track,
-        division=division,
-        college=college,
-        unit=F.when(n >= 3, _cell(0)).otherwise(_carried("unit")),
-        quota=F.when(n >= 3, _from_end(3)).otherwise(_carried("quota")),
-        applicants=F.when(n >= 2, _from_end(2)).otherwise(_empty()),
-        ratio=_from_end(1),
-    )
-
-
-def _row_record() -> Column:
-    """The record a row yields under its layout, given the carried values."""
-    n = _n()
-    c = _cell
-    K = _carried
-    standard = (
-        F.when(n == 5, _record(college=c(0), unit=c(1), quota=c(2), applicants=c(3), ratio=c(4)))
-        .when(n == 4, _record(college=K("college"), unit=c(0), quota=c(1), applicants=c(2), ratio=c(3)))
-        .otherwise(_right_aligned(college=K("college")))
-    )
-    practical = (
-        F.when(n == 5, _record(track=c(0), unit=c(1), quota=c(2), applicants=c(3), ratio=c(4)))
-        .when(
-            n == 6,
-            _record(track=c(0), unit=F.format_string(PRACTICAL_UNIT_FORMAT, c(1), c(2)),
-                    quota=c(3), applicants=c(4), ratio=c(5)),
-        )
-        .when(n == 4, _record(track=K("track"), unit=c(0), quota=c(1), applicants=c(2), ratio=c(3)))
-        .otherwise(_right_aligned(track=K("track")))
-    )
-    track = (
-        F.when(n == 6, _record(track=c(0), college=c(1), unit=c(2), quota=c(3), applicants=c(4), ratio=c(5)))
-        .when(n == 5, _record(track=K("track"), college=c(0), unit=c(1), quota=c(2), applicants=c(3), ratio=c(4)))
-        .when(n == 4, _record(track=K("track"), college=K("college"), unit=c(0), quota=c(1),
-                              applicants=c(2), ratio=c(3)))
-        .when(n == 3, _record(track=K("track"), college=c(1), unit=c(0), quota=K("quota"),
-                              applicants=c(2), ratio=_empty()))
-        .when(n == 2, _record(track=K("track"), college=K("college"), unit=c(0), quota=K("quota"),
-                              applicants=c(1), ratio=_empty()))
-        .otherwise(_right_aligned(track=K("track"), college=K("college")))
-    )
-    division = (
-        F.when(n == 6, _record(division=c(0), college=c(1), unit=c(2), quota=c(3), applicants=c(4), ratio=c(5)))
-        .when(n == 5, _record(division=K("division"), college=c(0), unit=c(1), quota=c(2),
-                              applicants=c(3), ratio=c(4)))
-        .when(n == 4, _record(division=K("division"), college=K("college"), unit=c(0), quota=c(1),
-                              applicants=c(2), ratio=c(3)))
-        .when(n == 2, _record(division=K("division"), college=K("college"), unit=c(0), quota=K("quota"),
-                              applicants=c(1), ratio=K("ratio")))
-        .otherwise(_right_aligned(division=K("division"), college=K("college")))
-    )
-    return (
-        F.when(_layout_is("standard"), standard)
-        .when(_layout_is("practical"), practical)
-        .when(_layout_is("track"), track)
-        .when(_layout_is("division"), division)
-        .otherwise(_row_record_five())
-    )
-
-
-def _emitted() -> Column:
-    """Array of the records a row emits (empty when it emits nothing)."""
-    n = _n()
-    selective = _layout_is("heading") | _layout_is("keyword")
-    legacy = F.coalesce(F.col("legacy"), F.lit(False))
-    carried_five = F.col("_carry")
-    return (
-        F.when(~selective, F.array(_row_record()))
-        .when(n == 5, F.array_repeat(_row_record(), F.when(legacy, 2).otherwise(1)))
-        .when(legacy & carried_five.isNotNull(), F.array(carried_five))
-        .otherwise(F.array().cast("array<struct<track:string,division:string,college:string,unit:string,"
-                                 "quota:string,applicants:string,ratio:string>>"))
-    )
-
-
-def page_window() -> Window:
-    return Window.partitionBy("capture_id").orderBy("row_idx")
-
-
-def normalize(rows: DataFrame) -> DataFrame:
-    """Attach to every row the records it emits (``emit``) under its layout.
-
-    ``rows`` holds one row per (capture_id, row_idx) with stripped,
-    non-empty ``cells`` and the profile columns ``layout``, ``legacy``,
-    ``keywords`` and ``constant_college``.  Rows a layout never reads must
-    already be removed (``select_rows``).
-    """
-    upto = page_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = F.last(F.when(_anchor_condition(), _anchor_record()), ignorenulls=True).over(upto)
-    return rows.withColumn("_carry", carry).withColumn("emit", _emitted()).drop("_carry")
+    return rows.where(~layouts_reading(rules, "keyword") | keyword_survives())
 
 
 def number_records(normalized: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -279,11 +69,10 @@ def number_records(normalized: DataFrame, keep: list[str] | None = None) -> Data
     return numbered.withColumn("occurrence", F.row_number().over(same).cast("int")).drop("_copy")
 
 
-def width_rejects(normalized: DataFrame) -> DataFrame:
-    """Rows of heading and keyword boards that are not 5 cells wide and emit nothing."""
-    return normalized.where(
-        (_layout_is("heading") | _layout_is("keyword")) & (_n() != 5) & (F.size("emit") == 0)
-    ).select(
+def width_rejects(normalized: DataFrame, rules: list[Rule] = LAYOUT_RULES) -> DataFrame:
+    """Rows that their layout reads but has no rule for, so that they make no record."""
+    known = F.col("layout").isin([*{rule.layout for rule in rules}])
+    return normalized.where(known & (F.size("emit") == 0)).select(
         "capture_id", "source_id", F.col("row_idx").cast("int").alias("row_idx"), "cells",
         F.lit("width").alias("reason"),
     )

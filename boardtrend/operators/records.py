@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from boardtrend.functions.text import strip_cells
 from boardtrend.operators import layouts as L
-from boardtrend.session import checkpoint_root
+from boardtrend.operators.rules import LAYOUT_RULES, Rule, apply_rules, layouts_reading
+from boardtrend.session import stored
 
 PROFILE_COLUMNS = ["source_id", "layout", "legacy", "keywords", "constant_college", "heading_phrase"]
 
 
 def profiles_for(profiles: DataFrame, layouts: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """The routing columns of the profiles, optionally restricted to some layouts."""
-    p = profiles.select(*PROFILE_COLUMNS)
+    p = profiles.select(*PROFILE_COLUMNS, *[c for c in profiles.columns if c == "replaces"])
     if layouts is not None:
         p = p.where(F.col("layout").isin(list(layouts)))
     return p
@@ -42,7 +43,7 @@ def route_row_cells(row_cells: DataFrame, profiles: DataFrame,
     return routed.repartition("capture_id").dropDuplicates(["capture_id", "row_idx"])
 
 
-def readable_rows(routed: DataFrame) -> DataFrame:
+def readable_rows(routed: DataFrame, rules: list[Rule] = LAYOUT_RULES) -> DataFrame:
     """The rows each layout reads, with stripped cells, empty rows removed.
 
     Heading boards read every row of the first table whose section heading
@@ -51,7 +52,7 @@ def readable_rows(routed: DataFrame) -> DataFrame:
     chosen = F.min(
         F.when(F.col("heading").contains(F.col("heading_phrase")), F.col("table_idx"))
     ).over(Window.partitionBy("capture_id"))
-    keep = F.when(F.col("layout") == "heading", F.col("table_idx") == F.col("_chosen")).otherwise(
+    keep = F.when(layouts_reading(rules, "heading"), F.col("table_idx") == F.col("_chosen")).otherwise(
         F.col("section") == "tbody"
     )
     return (
@@ -63,17 +64,15 @@ def readable_rows(routed: DataFrame) -> DataFrame:
     )
 
 
-def build(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def build(rows: DataFrame, rules: list[Rule] = LAYOUT_RULES) -> tuple[DataFrame, DataFrame]:
     """Records and width rejects from readable rows of any layouts.
 
-    The rows are read and normalised once, into the shared checkpoint folder;
-    both results come from there.  Returns ``(records, width_rejects)``.  Records carry every record field;
-    fields a layout lacks are NULL.
+    The rows are read and normalised once, into a work table; both results come
+    from there.  Returns ``(records, width_rejects)``.  Records carry every record
+    field; fields a layout lacks are NULL.
     """
-    checkpoint_root(rows.sparkSession)  # names the shared folder where none is set yet
-    normalized = L.normalize(L.select_rows(rows)).checkpoint()
-    records = L.number_records(normalized, keep=["layout"])
-    return records, L.width_rejects(normalized)
+    normalized = stored(apply_rules(L.select_rows(rows, rules), rules))
+    return L.number_records(normalized, keep=["layout"]), L.width_rejects(normalized, rules)
 
 
 def no_row_rejects(captures: DataFrame, records: DataFrame) -> DataFrame:
@@ -86,11 +85,11 @@ def no_row_rejects(captures: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def records_from_row_cells(row_cells: DataFrame, profiles: DataFrame,
-                           layouts: list[str] | tuple[str, ...] | None = None
-                           ) -> tuple[DataFrame, DataFrame]:
+                           layouts: list[str] | tuple[str, ...] | None = None,
+                           rules: list[Rule] = LAYOUT_RULES) -> tuple[DataFrame, DataFrame]:
     """Records and rejects (width and no_rows) from the ``row_cells`` feed."""
     routed = route_row_cells(row_cells, profiles, layouts)
-    records, width = build(readable_rows(routed))
+    records, width = build(readable_rows(routed, rules), rules)
     captures = row_cells.join(profiles_for(profiles, layouts), "source_id")  # reads two columns only
     return records, width.unionByName(no_row_rejects(captures, records))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from boardtrend.functions.text import is_total_row, parse_count, parse_ratio, strip
 from boardtrend.functions.time import minute_label
+from boardtrend.session import stored
 
 LABEL_FIELDS = ["track", "division", "college", "unit"]
 SERIES_KEY = ["source_id", "track", "college", "unit", "quota", "occurrence"]
@@ -150,7 +151,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     the rows of the group's earlier parts.  Null keys are equal.
     """
     part = [*keys, "_part"]
-    rows = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    rows = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()).transform(stored)
     sizes = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part")) - F.col("_rows")
     place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))

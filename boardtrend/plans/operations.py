@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from boardtrend.functions.text import is_blank, strip
 from boardtrend.operators.layouts import EXPECTED_WIDTHS, LAYOUTS
-from boardtrend.session import input_path, prepare
+from boardtrend.session import input_path, prepare, stored
 from boardtrend.sources import sinks
 from boardtrend.sources.tables import (
     read_captures,
@@ -84,7 +84,7 @@ def capture_scan_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every capture; store usable pages and quarantine the rest."""
     prepare(spark)
     captures, profiles = read_captures(spark, base_dir), read_profiles(spark, base_dir)
-    status = capture_status(captures, profiles).checkpoint()
+    status = capture_status(captures, profiles).transform(stored)
     route_captures(spark, captures, status, input_path(spark, base_dir, "page_store"),
                    input_path(spark, base_dir, "quarantine"))
     return status

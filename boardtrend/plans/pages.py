@@ -17,7 +17,7 @@ from boardtrend.functions.text import is_total_row, parse_count, strip_cells
 from boardtrend.operators import records as R
 from boardtrend.plans.operations import capture_status, usable_captures
 from boardtrend.plans.records import persist_records
-from boardtrend.session import input_path, prepare
+from boardtrend.session import input_path, prepare, stored
 from boardtrend.sources import html as H
 from boardtrend.sources import sinks
 from boardtrend.sources.tables import read_captures, read_pages, read_profiles, read_row_cells
@@ -89,7 +89,7 @@ def header_cell_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def heading_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """All rows of the table under the first matching heading of heading boards."""
     prepare(spark)
-    parsed = parsed_captures(spark, base_dir, ["heading"]).checkpoint()
+    parsed = parsed_captures(spark, base_dir, ["heading"]).transform(stored)
     missing = parsed.where(~F.col("heading_found")).select(
         "capture_id", "source_id", F.lit(None).cast("int").alias("row_idx"),
         F.lit(None).cast("array<string>").alias("cells"), F.lit("no_rows").alias("reason"),
@@ -157,7 +157,7 @@ def page_records(spark: SparkSession, base_dir: str, layout: str) -> DataFrame:
     )
     sinks.append_new_keys(spark, status.where(F.col("status") != "ok"), input_path(spark, base_dir, "quarantine"),
                           ["capture_id"])
-    parsed = parsed_captures(spark, base_dir, [layout]).checkpoint()
+    parsed = parsed_captures(spark, base_dir, [layout]).transform(stored)
     rows = heading_rows(parsed) if layout == "heading" else body_rows(parsed)
     rows = rows.where(F.size("cells") > 0)
     records, width = R.build(rows)

@@ -12,11 +12,13 @@ tables below the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boardtrend.operators import records as R
-from boardtrend.session import input_path, prepare
+from boardtrend.operators.rules import LAYOUT_RULES, RULES_SCHEMA, Rule, collect_rules
+from boardtrend.session import input_path, prepare, stored
 from boardtrend.sources import sinks
-from boardtrend.sources.tables import read_history, read_profiles, read_row_cells
+from boardtrend.sources.tables import read_history, read_profiles, read_row_cells, table_path
 
 REJECT_KEYS = ["capture_id", "row_idx", "reason"]
 
@@ -40,12 +42,10 @@ def extended_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def persist_records(spark: SparkSession, base_dir: str, records: DataFrame, rejects: DataFrame) -> DataFrame:
     """Materialise records once, append them to history and store the rejects.
 
-    The records are checkpointed to the shared checkpoint folder first, so
-    the history append, the rejects and the returned frame reuse one
-    computation and a lost executor does not force a recomputation from the
-    raw feed.
+    The records are written to a work table first, so the history append, the
+    rejects and the returned frame reuse one computation.
     """
-    records = records.checkpoint()
+    records = records.transform(stored)
     sinks.append_new_captures(spark, R.history_rows(records), history_path(spark, base_dir),
                               read_history(spark, base_dir))
     sinks.append_new_keys(spark, rejects, rejects_path(spark, base_dir), REJECT_KEYS)
@@ -111,6 +111,32 @@ def capture_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prepare(spark)
     _, rejects = R.records_from_row_cells(read_row_cells(spark, base_dir), read_profiles(spark, base_dir))
-    rejects = rejects.checkpoint()
+    rejects = rejects.transform(stored)
     sinks.append_new_keys(spark, rejects, rejects_path(spark, base_dir), REJECT_KEYS)
     return rejects
+
+
+def layout_rules(spark: SparkSession, base_dir: str) -> list[Rule]:
+    """The library's layout rules and those of the optional input table ``layout_rules``.
+
+    A layout that the table holds takes the place of the library's own one of that name.
+    """
+    table = sinks.try_read(spark, table_path(base_dir, "layout_rules"), RULES_SCHEMA)
+    added = [] if table is None else collect_rules(table)
+    names = {rule.layout for rule in added}
+    return [rule for rule in LAYOUT_RULES if rule.layout not in names] + added
+
+
+def nested_labels(profiles: DataFrame) -> DataFrame:
+    """Profiles in which layout ``merged`` takes the place of the two layouts with nested merged labels."""
+    nested = F.col("layout").isin("track", "division")
+    return profiles.withColumns({"replaces": F.col("layout"), "layout": F.when(nested, "merged").otherwise(F.col("layout"))})
+
+
+def rule_table_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of all sources by layout rules kept as data; rows and captures without any go to the rejects."""
+    prepare(spark)
+    records, rejects = R.records_from_row_cells(
+        read_row_cells(spark, base_dir), nested_labels(read_profiles(spark, base_dir)), rules=layout_rules(spark, base_dir))
+    sinks.append_new_keys(spark, rejects, rejects_path(spark, base_dir), REJECT_KEYS)
+    return R.history_rows(records)

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects.  UTC makes minute labels independent of the
 # machine; AQE coalesces small shuffles and splits skewed ones at run time.
@@ -76,3 +76,14 @@ def input_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the checkpoint root (one per call)."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written once to a work table of the shared folder and read from there.
+
+    Several results can so come from one computation, each reading only the
+    columns it needs, and a lost executor costs no more than reading again.
+    """
+    path = fresh_path(df.sparkSession, "steps", "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from boardtrend.operators import records as R
+from boardtrend.operators.rules import LAYOUT_RULES, Rule, collect_rules, rule_table
+from boardtrend.plans import records as J
 
 ROWS_SCHEMA = ("capture_id bigint, source_id string, captured_at timestamp, row_idx int, cells array<string>, "
                "layout string, legacy boolean, keywords array<string>, constant_college string")
@@ -98,3 +100,48 @@ def test_keyword_filters_and_legacy(spark):
     assert _units(got) == ["의예과", "의예과", "치의예과", "치의예과", "약학과", "약학과", "약학과"]
     assert [r["occurrence"] for r in out] == [1, 2, 1, 2, 1, 2, 3]
     assert rej.count() == 0
+
+
+def test_layouts_without_rules_make_no_records(spark):
+    got, out, rejects = _build(spark, "standard", [["a", "b", "1", "2", "2.00 : 1"]])
+    assert len(out) == 1
+    rows = out[0].asDict() | {"row_idx": 0, "cells": ["a", "b", "1", "2", "2.00 : 1"], "layout": "round", "legacy": None, "keywords": None, "constant_college": None}
+    records, rejects = R.build(spark.createDataFrame([tuple(rows[f.split()[0]] for f in ROWS_SCHEMA.split(", "))], ROWS_SCHEMA))
+    assert records.count() == rejects.count() == 0
+
+
+ROWS = [["T", "Arts", "History", "10", "25", "2.50 : 1"], ["Music", "4", "6", "1.50 : 1"], ["Sci", "Math", "8", "16", "2.00 : 1"],
+        ["Chem", "9"], ["Bio", "", "3"], ["Zoo", "7"], ["note"], ["a", "b", "c", "d", "e", "f", "g"]]
+
+
+def _row_feed(layout, rows, **profile):
+    profile = {"source_id": "s", "layout": layout, "legacy": False} | profile
+    return {"source_profiles": [profile], "row_cells": [
+        {"capture_id": 1, "source_id": "s", "captured_at": dt.datetime(2026, 9, 8), "table_idx": 0, "row_idx": i, "section": "tbody", "cells": cells}
+        for i, cells in enumerate(rows)]}
+
+
+def test_merged_labels_come_from_the_nearest_row_that_shows_them(spark, folder):
+    got = J.rule_table_records(spark, base := folder(**_row_feed("division", ROWS))).orderBy("row_order").collect()
+    assert [tuple(row)[4:] for row in got] == [
+        (None, "T", "Arts", "History", "10", "25", "2.50 : 1"), (None, "T", "Arts", "Music", "4", "6", "1.50 : 1"),
+        (None, "T", "Sci", "Math", "8", "16", "2.00 : 1"), (None, "T", "Sci", "Chem", "8", "9", "2.00 : 1"),
+        (None, "T", "", "Bio", "8", "3", "2.00 : 1"), (None, "T", "", "Zoo", "8", "7", "2.00 : 1"),
+    ]
+    rejects = spark.read.parquet(J.rejects_path(spark, base)).orderBy("row_idx").collect()
+    assert [(row["row_idx"], row["reason"]) for row in rejects] == [(6, "width"), (7, "width")]
+
+
+def test_a_new_board_needs_rules_only(spark, folder):
+    """A made-up board that shows the ratio first and puts campus and unit together."""
+    rules = [Rule("round", 4, 4, {"ratio": 0, "applicants": 3}, saved=["unit"], texts={"unit": "{1}/{2}"}), Rule("round", 2, None, {"ratio": 0, "applicants": -1}, ["unit"])]
+    base = folder(**_row_feed("round", [["1.5", "x"], ["2.0", "Seoul", "Law", "8"], ["3.0", "9"], ["only"]]))
+    assert J.rule_table_records(spark, base).count() == 0
+    rule_table(spark, rules).write.parquet(f"{base}/layout_rules.parquet")
+    got = J.rule_table_records(spark, base).orderBy("row_order").collect()
+    assert [(row["unit"], row["applicants"], row["ratio"], row["college"]) for row in got] == [
+        ("", "x", "1.5", None), ("Seoul/Law", "8", "2.0", None), ("Seoul/Law", "9", "3.0", None)]
+
+
+def test_rules_survive_their_table(spark):
+    assert collect_rules(rule_table(spark)) == LAYOUT_RULES
