@@ -53,13 +53,21 @@ def render_text(parts: list) -> str:
     return "\n".join(_SPACE_RUN.sub(" ", line).strip(" ") for line in lines).strip()
 
 
+def _span(attrs: list, name: str, least: int, most: int) -> int:
+    """A cell's declared span; 1 where the value is no number or too small."""
+    digits = re.match(r"\s*\+?([0-9]+)", dict(reversed(attrs)).get(name) or "")
+    value = int(digits[1]) if digits else 1
+    return min(value, most) if value >= least else 1
+
+
 class _Table:
-    __slots__ = ("idx", "node", "section", "row", "cell", "rows_seen")
+    __slots__ = ("idx", "node", "section", "group", "row", "cell", "rows_seen")
 
     def __init__(self, idx: int, node: int):
         self.idx = idx
         self.node = node
         self.section = None
+        self.group = 0  # number of the section
         self.row = None
         self.cell = None
         self.rows_seen = 0
@@ -152,7 +160,9 @@ class PageParser(HTMLParser):
         self._close_row(t)
         if t.section is None:
             t.section = "tbody"
-        row = {"table_idx": t.idx, "section": t.section, "table_row": t.rows_seen, "cells": []}
+            t.group += 1
+        row = {"table_idx": t.idx, "section": t.section, "table_row": t.rows_seen, "cells": [],
+               "group": (t.idx, t.group), "own": []}
         t.rows_seen += 1
         t.row = row
         self.rows.append(row)
@@ -198,6 +208,7 @@ class PageParser(HTMLParser):
         if t is not None and tag in _SECTIONS:
             self._close_row(t)
             t.section = tag
+            t.group += 1
             return
         if t is not None and tag == "tr":
             self._start_row(t)
@@ -210,6 +221,7 @@ class PageParser(HTMLParser):
             if tag == "th" and any(outer.section == "thead" for outer in self._tables):
                 self.header_count += 1
             t.cell = {"text": "", "parts": [], "node": self._push(tag)}
+            t.row["own"].append((t.cell, _span(attrs, "rowspan", 0, 65534), _span(attrs, "colspan", 1, 1000)))
             if tag == "td":
                 for outer in self._tables:  # a cell also lies in the rows around its table
                     if outer.row is not None:
@@ -306,6 +318,32 @@ def parse_page(html: str | None, phrase: str | None = None) -> PageParser:
     return p.finish()
 
 
+def fill_grid(rows: list[dict]) -> list[list[str]]:
+    """Texts of every row by column, with cells repeated in all rows and columns that they span.
+
+    A cell stands in the first column that no cell from above covers.  Spans end
+    with their section, and one of 0 rows reaches to that end.
+    """
+    above: dict[tuple, dict[int, tuple[str, int]]] = {}
+    grid = []
+    for row in rows:
+        line = above.get(row["group"], {})
+        below = {column: (text, left - 1) for column, (text, left) in line.items() if left != 1}
+        texts = {column: text for column, (text, _) in line.items()}
+        column = 0
+        for cell, down, across in row["own"]:
+            while column in texts:
+                column += 1
+            for _ in range(across):
+                texts[column] = cell["text"]
+                if down != 1:
+                    below[column] = (cell["text"], down - 1)
+                column += 1
+        above[row["group"]] = below
+        grid.append([texts.get(c, "") for c in range(max(texts, default=-1) + 1)])
+    return grid
+
+
 ROW_TYPE = pa.struct([
     ("table_idx", pa.int32()),
     ("section", pa.string()),
@@ -354,3 +392,23 @@ def parse_batches(batches, html_column: str = "html", phrase_column: str = "head
         ]
         fields = [n for n, _ in keep] + [n for n, _ in PARSE_FIELDS]
         yield pa.RecordBatch.from_arrays(arrays, names=fields)
+
+
+GRID_FIELDS = {"row_idx": pa.int32(), "cells": pa.list_(pa.string()), "grid": pa.list_(pa.string())}
+GRID_DDL = "row_idx int, cells array<string>, grid array<string>"
+
+
+def parse_grids(batches, html_column: str = "html"):
+    """``mapInArrow`` body: one row per table-body row, with its own cells and its texts by column."""
+    for batch in batches:
+        pages = batch.column(batch.schema.names.index(html_column)).to_pylist()
+        source, values = [], {name: [] for name in GRID_FIELDS}
+        for number, html in enumerate(pages):
+            rows = parse_page(html).rows
+            body = [(row["cells"], texts) for row, texts in zip(rows, fill_grid(rows), strict=True) if row["section"] == "tbody"]
+            source += [number] * len(body)
+            for name, found in zip(GRID_FIELDS, (range(len(body)), *zip(*body, strict=True)) if body else ([],) * 3, strict=True):
+                values[name] += found
+        kept = batch.drop_columns([html_column]).take(pa.array(source, pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [*kept.columns, *[pa.array(found, GRID_FIELDS[name]) for name, found in values.items()]], [*kept.schema.names, *GRID_FIELDS])
