@@ -16,7 +16,6 @@ root, namespaced by the input folder.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from boardtrend.operators import series as S
 from boardtrend.plans.history import upsert
 from boardtrend.plans.operations import capture_status
 from boardtrend.session import prepare, work_path
-from boardtrend.sources import sinks
+from boardtrend.sources import sinks, versions
 from boardtrend.sources.tables import (
     CAPTURES_SCHEMA,
     HISTORY_COLUMNS,
@@ -182,10 +181,8 @@ def row_feed_records(spark: SparkSession, base_dir: str, job: str, trigger: dict
 
 
 def stored_history(spark: SparkSession, history: DataFrame, base_dir: str, job: str) -> DataFrame:
-    """``history`` written as a table of its own below the folder of ``job``."""
-    path = job_path(spark, base_dir, job, f"history-{uuid.uuid4().hex[:12]}")
-    history.write.parquet(path)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    """``history`` as the latest version of the history that ``job`` keeps; only changed capture dates are written."""
+    return versions.update(spark, job_path(spark, base_dir, job, "history"), history)
 
 
 def late_capture_reconcile_stream(spark: SparkSession, base_dir: str, trigger: dict | None = None) -> DataFrame:
