@@ -21,6 +21,7 @@ shipped to Python workers by value.
 
 from __future__ import annotations
 
+import codecs
 import re
 from html.parser import HTMLParser
 
@@ -28,6 +29,8 @@ import pyarrow as pa
 
 _SPACE_RUN = re.compile(r"\s+")
 _PARTIAL_TAG = re.compile(r"</?[A-Za-z!]")
+_COMMENT = re.compile(rb"<!--.*?(-->|$)", re.S)
+_CHARSET = re.compile(rb"""<meta\b[^>]*?\bcharset\s*=\s*["']?\s*([\w:.-]+)""", re.I)
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
          "track", "wbr", "keygen"}
@@ -311,10 +314,27 @@ class PageParser(HTMLParser):
         self._heading_parent: dict = {}
 
 
-def parse_page(html: str | None, phrase: str | None = None) -> PageParser:
+def declared_charset(page: bytes) -> re.Match | None:
+    """Where a page's first bytes name its charset in a ``meta`` tag; comments don't count."""
+    head = _COMMENT.sub(lambda comment: b" " * len(comment[0]), page[:1024])
+    return _CHARSET.search(head)
+
+
+def decode_page(page: bytes) -> str:
+    """A stored page's text in the charset that it declares, else in UTF-8."""
+    found = declared_charset(page)
+    try:
+        charset = codecs.lookup(found[1].decode()).name if found else "utf-8"
+    except LookupError:
+        charset = "utf-8"
+    # Browsers read pages labelled EUC-KR in the larger set of the same bytes.
+    return page.decode("cp949" if charset == "euc_kr" else charset, "replace")
+
+
+def parse_page(html: str | bytes | None, phrase: str | None = None) -> PageParser:
     """Parse one page; malformed markup is read as a browser reads it."""
     p = PageParser(phrase)
-    p.feed(html or "")
+    p.feed(decode_page(html) if isinstance(html, bytes) else html or "")
     return p.finish()
 
 
