@@ -1,9 +1,11 @@
 """Search of a corpus for benchmark items, also edited or paraphrased ones.
 
-Runs of five words that are too rare to meet by chance are the seeds.  Where a
-document shares one with an item, Smith-Waterman alignment compares the item
-with the passage around it, word by word.  Benchmarks are small: they go to the
-tasks that read the corpus, in blocks of bounded size, so no document moves.
+The seeds of an item are rare runs of its words: it is cut into one stretch more than
+a copy may have edits, and the rarest run of each stretch is taken, so every copy has
+one of them unchanged.  Where a document shares a seed with an item, Smith-Waterman
+alignment compares the item with the passage around it, word by word.  Benchmarks are
+small: they go to the tasks that read the corpus, in blocks of bounded size, so no
+document moves.
 """
 
 from __future__ import annotations
@@ -17,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardtrend.llm.tables import map_batches, read_table
-from boardtrend.llm.words import LETTERS, HashIndex, blocks, find_words, gram_hashes, word_hashes
+from boardtrend.llm.words import LETTERS, HashIndex, Words, blocks, find_words, gram_hashes, word_hashes
 
-SEED_WORDS = 5
+SEED_WORDS = 4  # at most; items that edits can cut up more finely have shorter seeds
+ITEM_WORDS = 5  # shorter items are no evidence
 SIMILARITY = 0.8
-CHANCE = 1.0  # a seed is rare if its words are expected together so often in the whole corpus
-LEAST_SEEDS = 8  # of the rarest, which each item keeps whatever the chance
 BLOCK_BYTES = 16 << 20
 _UNIT = 1 << 24  # alignment scores hold the number of equal words below this unit
 
@@ -76,8 +77,10 @@ def find_contamination(
     Returns doc_id, item_id, similarity (the share of the item's words that the
     best alignment finds in the document, in order), and that passage's
     first_word and last_word, counted from 0.  Words are compared without case
-    (A-Z) and ASCII punctuation.  Null texts and items of fewer than
-    ``seed_words`` words match nothing; a repeated row matches as often as it
+    (A-Z) and ASCII punctuation.  Every passage is found that keeps a share of
+    ``similarity`` of the item's words, if no more places are edited than that leaves
+    (words changed, left out or put in).  Null texts and items of fewer than
+    ITEM_WORDS words match nothing; a repeated row matches as often as it
     occurs, a repeated item once.  Other columns are ignored.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
@@ -97,36 +100,32 @@ def _find_block(docs: DataFrame, items: pa.Table, item_type: str, similarity: fl
     item_ids = items["item_id"].to_pylist()
     words = find_words(texts, LETTERS)
     hashes = word_hashes(words)
-    at, grams = gram_hashes(hashes, words, seed_words)
     vocabulary, word = np.unique(hashes, return_inverse=True)
     counts, total = _word_counts(docs, vocabulary)
-    share = np.log(np.maximum(counts, 1) / max(total, 1))
-    chance = sum((share[word[at + k]] for k in range(seed_words)), np.full(len(at), math.log(max(total, 1))))
-    owner = words.text[at]
-    order = np.lexsort((chance, owner))
-    rank = np.empty(len(at), np.int64)
-    rank[order] = np.arange(len(at)) - np.searchsorted(owner[order], owner[order])
-    rare = np.flatnonzero((chance <= math.log(CHANCE)) | (rank < LEAST_SEEDS))
-    rare = rare[np.argsort(grams[rare], kind="stable")]
-    seeds, owner, offset = grams[rare], owner[rare], at[rare] - words.first[owner[rare]]
     length = np.diff(words.first)
+    seeds = _rare_seeds(hashes, words, np.log(np.maximum(counts, 1) / max(total, 1))[word], similarity, seed_words)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = HashIndex(seeds)
+        indexes = [(n, HashIndex(grams), owner, offset) for n, grams, owner, offset in seeds]
         for batch in batches:
             for part in blocks(batch, "text"):
                 found = find_words(part.column("text"), LETTERS)
                 corpus = word_hashes(found)
-                places, runs = gram_hashes(corpus, found, seed_words)
-                hit, seed = index.find(runs)
-                copies = np.searchsorted(seeds, seeds[seed], side="right") - seed  # items may share a seed
-                seed = np.repeat(seed - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-                place = np.repeat(places[hit], copies)
+                hits = [np.empty((3, 0), np.int64)]
+                for n, index, owner, offset in indexes:
+                    places, runs = gram_hashes(corpus, found, n)
+                    hit, seed = index.find(runs)
+                    copies = np.searchsorted(index.known, index.known[seed], side="right") - seed  # items may share a seed
+                    seed = np.repeat(seed - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+                    place = np.repeat(places[hit], copies)
+                    hits.append(np.array([found.text[place] if len(place) else place, owner[seed], place - offset[seed]]))
                 best = {}
-                for doc, item, low, high in _passages(found.text[place] if len(place) else place, owner[seed], place - offset[seed], length):
+                for doc, item, low, high in _passages(*np.concatenate(hits, axis=1), length):
                     own = hashes[words.first[item] : words.first[item + 1]]
                     low, high = max(low, found.first[doc]), min(high, found.first[doc + 1])
+                    if np.isin(corpus[low:high], own).sum() < similarity * len(own):
+                        continue  # too few of the item's words, in whatever order
                     equal, end = align(own, corpus[low:high])
                     if equal >= similarity * len(own) and equal > best.get((doc, item), (0,))[0]:
                         begin = end - align(own[::-1], corpus[low : low + end][::-1])[1]
@@ -143,6 +142,31 @@ def _find_block(docs: DataFrame, items: pa.Table, item_type: str, similarity: fl
     return docs.select("doc_id", "text").transform(map_batches, search, f"doc_id {id_type}, item_id {item_type}, similarity double, first_word long, last_word long")
 
 
+def _rare_seeds(hashes: np.ndarray, words: Words, share: np.ndarray, similarity: float, longest: int) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length of seeds their sorted hashes, the items they come from and their first words in these.
+
+    ``share`` is the logarithm of each word's share of the corpus.
+    """
+    length = np.diff(words.first)
+    stretches = length - np.ceil(similarity * length).astype(np.int64) + 1  # one more than the edits of a copy
+    size = np.where(length < ITEM_WORDS, 0, np.minimum(longest, length // stretches))
+    seeds = []
+    for n in np.unique(size[size > 0]).tolist():
+        at, grams = gram_hashes(hashes, words, n)
+        owner = words.text[at]
+        offset = at - words.first[owner]
+        stretch = offset * stretches[owner] // length[owner]
+        inside = (size[owner] == n) & (stretch == (offset + n - 1) * stretches[owner] // length[owner])
+        at, grams, owner, offset, stretch = at[inside], grams[inside], owner[inside], offset[inside], stretch[inside]
+        order = np.lexsort((sum(share[at + k] for k in range(n)), stretch, owner))
+        first = np.ones(len(order), bool)
+        first[1:] = (np.diff(owner[order]) != 0) | (np.diff(stretch[order]) != 0)
+        rarest = order[first]
+        rarest = rarest[np.argsort(grams[rarest], kind="stable")]
+        seeds.append((n, grams[rarest], owner[rarest], offset[rarest]))
+    return seeds
+
+
 def _passages(doc: np.ndarray, item: np.ndarray, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Document, item and word range of each place where seeds put an item.
 

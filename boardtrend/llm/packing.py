@@ -21,6 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,7 @@ CACHED_CHUNKS = 300_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}  # has this id in a text too, as in the vocabulary's JSON file
 SPACE_IN_RUN = re.compile(r"\s (?!\S)")
+LONG_RUN = re.compile(r"\s{10000}")
 
 Piece = tuple[int, int, int]  # length, document, start
 
@@ -46,11 +48,22 @@ class Tokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self._known: dict[str, bytes] = {}
+        self._file, self._other = rank_file, None
 
     def _encode(self, text: str) -> bytes:
+        if LONG_RUN.search(text):
+            return self._encode_long(text)
         return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
 
+    def _encode_long(self, text: str) -> bytes:
+        """The same ids from the vocabulary's other library, which is slower but takes white space of any length."""
+        if self._other is None:
+            self._other = tokenizers.Tokenizer.from_file(os.path.splitext(self._file)[0] + ".json")
+        return np.array(self._other.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _encode_special(self, text: str) -> bytes:
+        if LONG_RUN.search(text):
+            return self._encode_long(text)
         return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:

@@ -1,6 +1,8 @@
 import random
 
-from boardtrend.llm.decontamination import find_contamination, remove_contaminated
+import numpy as np
+
+from boardtrend.llm.decontamination import align, find_contamination, remove_contaminated
 
 
 def test_finds_edited_copies_and_leaves_others(spark):
@@ -32,6 +34,33 @@ def test_finds_edited_copies_and_leaves_others(spark):
     assert left.where("doc_id >= 48").count() == 15
 
 
+def test_finds_what_full_alignment_finds(spark):
+    """Made-up items of every length, edited evenly or at random, among common words."""
+    chance = random.Random(6)
+    common = [f"w{i}" for i in range(60)]
+    items = [chance.choices(common, k=n) for n in [*range(5, 41), 100, 101]]
+    texts = []
+    for item in items:
+        for edits in range(4):
+            copy, spare = list(item), len(item) - -(-4 * len(item) // 5)
+            places = [i * len(item) // spare for i in range(spare)] if edits == 0 and spare else chance.sample(range(len(item)), spare + (edits == 3))
+            for place in sorted(places, reverse=True):
+                copy[place : place + 1] = [] if edits == 2 else ["other"]
+            texts.append(" ".join(chance.choices(common, k=40) + copy + chance.choices(common, k=40)))
+
+    def codes(text):
+        return np.array([hash(word) for word in text], np.int64)
+
+    expected = {(doc, item) for doc, text in enumerate(texts) for item, words in enumerate(items)
+                if align(codes(words), codes(text.split()))[0] >= 0.8 * len(words)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]) for row in find_contamination(docs, benchmark).collect()}
+    planted = {(doc, doc // 4) for doc in range(len(texts)) if doc % 4 < 3}
+    assert planted <= found <= expected
+    assert len([pair for pair in expected - found if len(items[pair[1]]) >= 16]) == 0
+
+
 def test_empty_tables(odd_docs, no_docs):
     items = odd_docs.selectExpr("doc_id as item_id", "text")
     assert find_contamination(no_docs, items).count() == 0

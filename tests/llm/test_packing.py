@@ -43,3 +43,11 @@ def test_spaces_are_tokenised_like_the_whole_text(spark):
 
 def test_no_documents(no_docs):
     assert pack(no_docs).count() == 0
+
+
+def test_long_white_space(spark):
+    texts = [" " * 1_000_000 + "a", "\n" * 1_000_000, "b <|endoftext|>" + " \t" * 300_000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = {row["doc_id"]: row["doc_tokens"] for row in pack(docs).collect()}
+    assert packed == {i: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for i, text in enumerate(texts)}
