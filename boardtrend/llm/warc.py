@@ -28,7 +28,12 @@ def record_uri(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def utc_now() -> Column:
+    """The time at which a query runs, in UTC whatever the session's time zone."""
+    return F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+
+
+def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: Column | None = None) -> None:
     """Write one WARC record per row of ``pages`` (page_id, url, html) below ``path``.
 
     Of records with equal payloads of at least ``min_revisit_bytes``, that with
@@ -36,12 +41,17 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     smaller payloads are responses all.  A null html is an empty payload, and a
     null url an empty target.  A repeated page_id with the same payload counts
     as one page, so its rows get the same type; a null page_id is a response
-    only where no other page has its payload.  Other columns are ignored.
+    only where no other page has its payload.  ``captured_at`` is an expression
+    over ``pages`` for the time (UTC) at which a page was fetched; without one,
+    or where it is null, the time of writing stands in the record.  Other
+    columns are ignored.
     """
+    date = utc_now() if captured_at is None else F.coalesce(captured_at, utc_now())
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    records = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
+    records = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"),
+                           F.date_format(date, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
     keyed = records.withColumn("payload_key", F.sha2("payload", 256))
-    thin = keyed.select("page_id", "url", "payload_key", F.octet_length("payload").alias("size"), base32_sha1(F.col("payload")).alias("digest"))
+    thin = keyed.select("page_id", "url", "date", "payload_key", F.octet_length("payload").alias("size"), base32_sha1(F.col("payload")).alias("digest"))
     firsts = thin.groupBy("payload_key").agg(F.min("page_id").alias("first_id"))
 
     revisit = (F.col("size") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
@@ -49,10 +59,12 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
         F.lit("WARC/1.1"),
         F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
         F.concat(F.lit("WARC-Record-ID: "), record_uri(F.col("page_id"))),
+        F.concat(F.lit("WARC-Date: "), F.col("date")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), record_uri(F.col("first_id")))),
         F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}")),
+        F.when(~revisit, "Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("size")).cast("string")),
     ]
     header = F.concat(F.concat_ws(CRLF, *lines), F.lit(CRLF * 2)).cast("binary")

@@ -1,7 +1,9 @@
 import base64
 import hashlib
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from boardtrend.llm.warc import read_archive, write_archive
 
@@ -29,6 +31,20 @@ def test_round_trip(spark, tmp_path, least):
     assert spark.read.parquet(f"{tmp_path}/archive/payloads").count() == 3
 
 
+def test_headers_that_every_record_needs(spark, tmp_path):
+    """Made-up pages, the last without a time of its own."""
+    rows = [(1, "u", "a", "2026-09-09 01:02:03"), (2, "u", "a", "2026-09-10 00:00:00"), (3, "u", "b", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, fetched string")
+    write_archive(pages, f"{tmp_path}/archive", captured_at=F.to_timestamp("fetched"))
+    heads = {row["page_id"]: bytes(row["record"]).split(b"\r\n\r\n")[0].decode() for row in read_archive(spark, f"{tmp_path}/archive").collect()}
+    for head in heads.values():
+        for name in ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"):
+            assert len(re.findall(rf"\r\n{name}: \S+", head)) == 1
+    assert "WARC-Date: 2026-09-09T01:02:03Z" in heads[1] and "WARC-Date: 2026-09-10T00:00:00Z" in heads[2]
+    assert re.search(r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", heads[3])
+    assert ["Content-Type: text/html" in heads[page] for page in (1, 2, 3)] == [True, False, True]
+
+
 def test_no_pages(spark, tmp_path):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/archive")
     assert read_archive(spark, f"{tmp_path}/archive").count() == 0
