@@ -24,7 +24,6 @@ WORD = re.compile(r"[^\W\d_]+")
 WORD_MARK = "▁"  # the vocabulary's sign for the beginning of a word
 WORD_LETTERS = 32  # longer words are learned and scored in parts of this length
 TRAINING_DOCS = 4_000  # of each language, about
-TRAINING_WORDS = 300_000  # the most frequent pairs of word and language among them
 ROUNDS = 4
 UNKNOWN = 1e-7  # probability of a letter outside the vocabulary
 CACHED_WORDS = 300_000
@@ -111,8 +110,8 @@ class PieceModel:
 def train(docs: DataFrame, vocabulary: str) -> tuple[list[str], PieceModel]:
     """Languages and piece probabilities from documents with text and a language.
 
-    Learns from about TRAINING_DOCS documents of each language, picked by a hash
-    of the doc_id, and the TRAINING_WORDS most frequent words in them.
+    Learns from all words of about TRAINING_DOCS documents of each language,
+    picked by a hash of the doc_id.
     """
     docs = docs.where("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}  # a row for each language
@@ -121,7 +120,7 @@ def train(docs: DataFrame, vocabulary: str) -> tuple[list[str], PieceModel]:
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]) if sizes else docs.limit(0)
     counted = (
         picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{WORD_LETTERS}}})"))).alias("word"))
-        .groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(TRAINING_WORDS).toArrow()
+        .groupBy("lang", "word").count().orderBy("lang", "word").toArrow()
     )
     found = counted["word"].combine_chunks().dictionary_encode() if counted.num_rows else pa.array([], pa.string()).dictionary_encode()
     found = found.combine_chunks() if isinstance(found, pa.ChunkedArray) else found
