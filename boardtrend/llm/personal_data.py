@@ -93,29 +93,41 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def _reveals(together: Column, documents: Column) -> Column:
-    """Whether a word leaves too little of an entity open: -log2 of the share of its documents that have the entity."""
-    return -F.log2(together / documents) < OPEN_BITS
+def _written_words(text: Column) -> Column:
+    """Different words of a text, and whether one is written like a name, with a capital."""
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+    return F.transform(words, lambda word: F.struct(F.lower(word).alias("term"), word.rlike(r"^\p{Lu}").alias("name")))
+
+
+def _reveals(together: Column, documents: Column, texts: Column, name: Column) -> Column:
+    """Whether a word leaves too little of an entity open: -log2 of the share of its documents that have the entity.
+
+    Having met a word in few texts says little about where else it is used.  So one
+    more text without the entity, with as many copies as the others have, is taken
+    for granted, except for words that are always written like names.
+    """
+    unseen = F.when(name, 0).otherwise(together / texts)
+    return -F.log2(together / (documents + unseen)) < OPEN_BITS
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Spans of the words that reveal an entity of the same text: text_key and terms, for texts that have any.
 
     ``found`` has text_key and entities of every row, and the text of those with
-    entities.  A word that only one person's texts have reveals that person,
-    however few they are.
+    entities.  A name that only one person's texts have reveals that person,
+    however few they are; an ordinary word has to stand in several of them.
     """
     texts = stored(
         found.where(F.size("entities") > 0).groupBy("text_key")
         .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("text").alias("text")), "texts",
     )
-    words = texts.select("text_key", "copies", F.explode(_words(F.col("text"))).alias("term"))
+    words = texts.select("text_key", "copies", F.inline(_written_words(F.col("text")))).groupBy("text_key", "copies", "term").agg(F.min("name").alias("name"))
     occurrences = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     # A word whose documents mostly have no entity at all reveals none.
-    near = words.groupBy("term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-    rare = near.join(occurrences, "term").where(_reveals(F.col("together"), F.col("documents"))).select("term", "texts", "documents")
-    rare = stored(words.join(rare, "term"), "rare-words")
-    alone = rare.where(_reveals(F.col("copies"), F.col("documents"))).select("text_key", "term")
+    near = words.groupBy("term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"), F.min("name").alias("name"))
+    rare = near.join(occurrences, "term").where(_reveals(*map(F.col, ("together", "documents", "texts", "name")))).drop("together")
+    rare = stored(words.drop("name").join(rare, "term"), "rare-words")
+    alone = rare.where(_reveals(F.col("copies"), F.col("documents"), F.lit(1), F.col("name"))).select("text_key", "term")
     shared = _shared_terms(texts, rare.where("texts > 1"))
     terms = alone.union(shared).groupBy("text_key").agg(F.collect_set("term").alias("terms"))
     return texts.join(terms, "text_key").select("text_key", _places(F.col("text"), F.col("terms"), F.col("entities")).alias("terms")).where(F.size("terms") > 0)
@@ -133,8 +145,9 @@ def _shared_terms(texts: DataFrame, rare: DataFrame) -> DataFrame:
     group = ["size", "same_0", "same_1"]
     members = mentions.join(groups, "entity").select("text_key", *group).distinct()
     pairs = stored(rare.join(members, "text_key"), "word-pairs")
-    together = pairs.groupBy(*group, "term").agg(F.sum("copies").alias("together"), F.first("documents").alias("documents"))
-    revealing = together.where(_reveals(F.col("together"), F.col("documents"))).select(*group, "term")
+    together = pairs.groupBy(*group, "term").agg(
+        F.sum("copies").alias("together"), F.first("documents").alias("documents"), F.count("*").alias("with_entity"), F.first("name").alias("name"))
+    revealing = together.where(_reveals(*map(F.col, ("together", "documents", "with_entity", "name")))).select(*group, "term")
     return pairs.join(revealing, [*group, "term"]).select("text_key", "term")
 
 

@@ -66,6 +66,25 @@ def test_words_that_reveal_an_entity_of_few_texts(spark):
     assert {doc_id: terms for doc_id, terms in found.items() if terms} == {0: ["Quimby"], 1: ["Orr"], 2: ["Zelda"], 3: ["zelda"]}
 
 
+def test_names_are_found_and_rare_words_are_left(spark):
+    """Made-up people: each has a name, an address and one or two texts, in which other words are new too."""
+    rare = ["photo", "carbo", "hydro", "thermo", "electro", "micro"]
+    people = [(f"{a}{b}".capitalize(), f"p{i}@mail.test") for i, (a, b) in enumerate((a, b) for a in ("quim", "zel", "ors", "vanc") for b in ("by", "da", "ley", "ett"))]
+    rows, names = [], {}
+    for i, (name, address) in enumerate(people):
+        for text in range(1 + i % 2):
+            doc_id = 10 * i + text
+            word = f"{rare[i % 6]}{'synthesis' if text else 'lysis'}{chr(97 + i)}"
+            rows.append((doc_id, f"please write to {name} about {word} at {address} today"))
+            names[doc_id] = name
+    rows += [(1000 + i, "please write to someone about something at noon today") for i in range(60)]
+    rows += [(2000 + i, "copies of one text with catalysis and k@mail.test") for i in range(30)]
+    texts = dict(rows)
+    found = {(row["doc_id"], texts[row["doc_id"]][t["start"] : t["end"]])
+             for row in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect() for t in row["terms"]}
+    assert found == set(names.items())
+
+
 def test_odd_tables(odd_docs, no_docs):
     assert find_personal_data(odd_docs).count() == odd_docs.count()
     assert sanitise(odd_docs).count() == odd_docs.count()
