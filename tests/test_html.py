@@ -1,6 +1,8 @@
 """The HTML extractor against a hand-traced page (all text made up for the test)."""
 
-from boardtrend.sources.html import parse_page, render_text
+import pyarrow as pa
+
+from boardtrend.sources.html import PAGES_AT_ONCE, parse_batches, parse_grids, parse_page, render_text
 
 PAGE = """<h2>Summary</h2>
 <table><tr><td>All<td>12<td>90<td>7.50 : 1</table>
@@ -46,3 +48,13 @@ def test_nested_tables_and_marked_sections():
     p = parse_page(page)
     assert [r["cells"] for r in p.rows] == [["b"], [], ["Axy", "x", "y", "B"], ["x", "y"], ["after"]]
     assert p.header_count == 2
+
+
+def test_workers_hold_the_rows_of_few_pages():
+    pages = [f"<table><tr><td>{n}<td>x</table>" for n in range(5 * PAGES_AT_ONCE + 1)]
+    batch = pa.RecordBatch.from_pydict({"capture_id": range(len(pages)), "html": pages})
+    parsed, grids = list(parse_batches([batch])), list(parse_grids([batch]))
+    assert max(part.num_rows for part in parsed + grids) == PAGES_AT_ONCE
+    rows = [row for part in parsed for row in part.to_pylist()]
+    assert [(row["capture_id"], row["rows"][0]["cells"]) for row in rows] == [(n, [str(n), "x"]) for n in range(len(pages))]
+    assert [row["cells"] for part in grids for row in part.to_pylist()] == [[str(n), "x"] for n in range(len(pages))]
