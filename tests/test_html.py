@@ -1,5 +1,7 @@
 """The HTML extractor against a hand-traced page (all text made up for the test)."""
 
+from html.parser import HTMLParser
+
 import pyarrow as pa
 
 from boardtrend.sources.html import PAGES_AT_ONCE, parse_batches, parse_grids, parse_page, render_text
@@ -58,3 +60,19 @@ def test_workers_hold_the_rows_of_few_pages():
     rows = [row for part in parsed for row in part.to_pylist()]
     assert [(row["capture_id"], row["rows"][0]["cells"]) for row in rows] == [(n, [str(n), "x"]) for n in range(len(pages))]
     assert [row["cells"] for part in grids for row in part.to_pylist()] == [[str(n), "x"] for n in range(len(pages))]
+
+
+def test_plain_tags_are_read_without_a_search_for_attributes(monkeypatch):
+    page = "<table><thead><tr><th>A<tbody><tr><td>x<br>y</td><td><b>1</b></td></tr></table><h2>End</h2>"
+    marked = page.replace(">", " class='c'>")  # the same tags with attributes
+    expected = parse_page(marked)
+    for name in ("parse_starttag", "parse_endtag"):
+        monkeypatch.delattr(HTMLParser, name)
+    found = parse_page(page)
+    assert [row["cells"] for row in found.rows] == [row["cells"] for row in expected.rows] == [[], ["x\ny", "1"]]
+    assert found.header_count == expected.header_count == 1
+
+
+def test_tags_inside_scripts_are_no_markup():
+    page = "<table><tr><td>a<script>'</td><td>'</script>b</td><td>c</table>"
+    assert [row["cells"] for row in parse_page(page).rows] == [["ab", "c"]]
