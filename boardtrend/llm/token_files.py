@@ -10,6 +10,7 @@ counted and found without a second copy.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,9 +40,14 @@ _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK[[byte for byte in range(33, 127) if not chr(byte).isalnum() and chr(byte) not in "'|"]] = True
 
+_LETTERS = re.compile(r"[ \t-\r]?([a-z]+)")
+
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that each word has ids of its own."""
+    """Encodes texts with a tokenizer that drops white space, so that each word has ids of its own.
+
+    Words of lower-case letters a to z must reach the tokenizer's model as they are.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
@@ -53,12 +59,20 @@ class WordEncoder:
         self._known: dict[str, int] = {}  # place of a word's ids in the arrays
         self._length, self._ids = np.empty(0, np.int64), np.empty(0, np.uint16)
 
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; the model alone does for plain letters, at a third of the time."""
+        plain = list(map(_LETTERS.fullmatch, words))
+        others = [word for word, letters in zip(words, plain, strict=True) if not letters]
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        split = self._tokenizer.model.tokenize
+        return [[token.id for token in split(letters[1])] if letters else next(encoded).ids for letters in plain]
+
     def _find(self, words: list[str]) -> np.ndarray:
         """Places of distinct words' ids; only words not met before are encoded."""
         if len(self._known) + len(self._ids) > CACHED_IDS:
             self._forget()
         new = [word for word in words if word not in self._known]
-        ids = [found.ids for found in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids = self._encode(new)
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
         self._length = np.concatenate([self._length, np.fromiter(map(len, ids), np.int64, len(ids))])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint16)])
@@ -80,7 +94,7 @@ class WordEncoder:
         cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
 
-        word = self._find(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        word = self._find(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         number = self._length[word]  # of ids, for every piece of the texts
         before = np.r_[0, np.cumsum(number)]
         begin = np.cumsum(self._length) - self._length

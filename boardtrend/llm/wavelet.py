@@ -30,7 +30,8 @@ class WaveletMatrix:
         for plane, bit in enumerate(reversed(range(BITS))):
             one = (ids >> bit & 1).astype(bool)
             planes[plane] = np.packbits(one, bitorder="little")
-            ids = np.concatenate([ids[~one], ids[one]])
+            # Moving by places is several times faster than by a mask.
+            ids = np.concatenate([ids.take(np.flatnonzero(~one)), ids.take(np.flatnonzero(one))])
         return cls(len(ids), planes, _count_ones(planes))
 
     def to_bytes(self) -> tuple[bytes, bytes]:
@@ -97,11 +98,11 @@ class WaveletMatrix:
         """All ids in order: the planes' moves, undone from the last to the first."""
         ids = np.zeros(self.length, np.uint16)
         for plane in reversed(range(BITS)):
-            one = np.unpackbits(self.planes[plane], count=self.length, bitorder="little").astype(bool)
+            one = np.unpackbits(self.planes[plane], count=self.length, bitorder="little").view(bool)
             zeros, moved = self._zeros(plane), ids
             ids = np.empty_like(moved)
-            ids[~one] = moved[:zeros]
-            ids[one] = moved[zeros:] | np.uint16(1 << (BITS - 1 - plane))
+            ids[np.flatnonzero(~one)] = moved[:zeros]
+            ids[np.flatnonzero(one)] = moved[zeros:] | np.uint16(1 << (BITS - 1 - plane))
         return ids
 
 

@@ -2,10 +2,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from boardtrend.llm.token_files import find_token, read_documents, write_token_files
+from boardtrend.llm.token_files import WordEncoder, find_token, read_documents, write_token_files
 from boardtrend.llm.wavelet import WaveletMatrix
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -45,6 +46,16 @@ def test_files_hold_every_document(spark, documents, odd_docs, tmp_path):
         assert found == plain(docs.select("doc_id", "text").collect())
 
 
+def test_words_get_the_tokenizers_ids_whatever_stands_before_them():
+    texts = [f"{before}{word}{behind}" for before in ["", *" \t\n\v\f\r\x1c\x85\u00a0", "  ", "<|x "] for word in ("abcabcabcz", "Abc", "aé", "s") for behind in ("", "\n")]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    encoder = WordEncoder(TOKENIZER)
+    for _ in range(2):  # words met before give the same ids
+        ids, counts = encoder.encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_tokens_are_found_in_the_files(spark, documents, tmp_path):
     path = str(tmp_path / "files")
     write_token_files(documents, path, TOKENIZER, shard_tokens=50_000)
