@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 
 from boardtrend.operators import records as R
 from boardtrend.operators import series as S
-from boardtrend.plans.history import upsert
-from boardtrend.plans.operations import capture_status
-from boardtrend.session import prepare, work_path
+from boardtrend.plans.history import parsed_records, upsert
+from boardtrend.plans.operations import capture_status, usable_captures
+from boardtrend.session import prepare, stored, work_path
 from boardtrend.sources import sinks, versions
 from boardtrend.sources.tables import (
     CAPTURES_SCHEMA,
@@ -246,23 +246,10 @@ def page_records(spark: SparkSession, base_dir: str, job: str, trigger: dict | N
     def handle(batch: DataFrame, batch_id: int) -> None:
         status = capture_status(batch, profiles)
         sinks.append_new_keys(spark, status.where(F.col("status") != "ok"), quarantine, ["capture_id"])
-        ok = batch.join(profiles.select("source_id"), "source_id", "left_semi").where(
-            (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
-            & F.col("captured_at").isNotNull()
-        ).dropDuplicates(["capture_id"])
-        routed = ok.select("capture_id", "source_id", "captured_at", "html").join(
-            R.profiles_for(profiles), "source_id")
-        parsed = P.parse_pages(routed).persist()
-        rows = P.heading_rows(parsed.where(F.col("layout") == "heading")).unionByName(
-            P.body_rows(parsed.where(F.col("layout") != "heading")).drop("table_idx"), allowMissingColumns=True
-        ).where(F.size("cells") > 0)
-        records, width = R.build(rows)
-        records = records.persist()
-        sinks.append_new_captures(spark, R.history_rows(records), history)
-        sinks.append_new_keys(spark, width.unionByName(R.no_row_rejects(parsed, records)), rejects,
-                              ["capture_id", "row_idx", "reason"])
-        records.unpersist()
-        parsed.unpersist()
+        ok = usable_captures(batch, profiles, ["capture_id", "source_id", "captured_at", "html"])
+        records, rej = parsed_records(P.parse_pages(ok.join(R.profiles_for(profiles), "source_id")))
+        sinks.append_new_captures(spark, R.history_rows(records).transform(stored), history)
+        sinks.append_new_keys(spark, rej, rejects, ["capture_id", "row_idx", "reason"])
 
     stream = stream_table(spark, base_dir, "captures", CAPTURES_SCHEMA)
     run(stream, handle, job_path(spark, base_dir, job, "checkpoint"), trigger)

@@ -1,5 +1,7 @@
 """Streams end equal to the batch jobs, and a restart from the checkpoint changes nothing."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,22 @@ def test_live_ratios_cover_all_feeds_and_later_deliveries(spark, small, tmp_path
     got = jobs.live_ratio_stream(spark, base)
     whole = season.season_history(spark, small)
     _same(got, series.latest_per_series(series.first_wins(series.observations(whole, read_profiles(spark, small)))))
+
+
+def test_page_stream_keeps_no_parsed_pages_in_memory(spark, folder, monkeypatch):
+    page = "<table><tr><td>c</td><td>u</td><td>1</td><td>2</td><td>2.00 : 1</td></tr></table>"  # made up
+    at = dt.datetime(2026, 9, 9, 1)
+    base = folder(
+        source_profiles=[{"source_id": "s", "layout": "standard", "label_columns": ["college", "unit"], "time_zone": "UTC"}],
+        captures=[{"capture_id": c, "source_id": "s", "captured_at": at, "ingested_at": at, "http_status": 200, "html": page} for c in (1, 1, 2)])
+    append, cached = jobs.sinks.append_new_captures, spark.sparkContext._jsc.getPersistentRDDs
+    before, during = len(cached()), []
+
+    def watched(*args):
+        during.append(len(cached()))
+        append(*args)
+
+    monkeypatch.setattr(jobs.sinks, "append_new_captures", watched)
+    got = jobs.ratio_capture_stream(spark, base)
+    assert during == [before]
+    assert _rows(got, ["capture_id", "unit", "ratio"]) == [(1, "u", "2.00 : 1"), (2, "u", "2.00 : 1")]
