@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from boardtrend.operators import series as S
+from boardtrend.plans.history import upsert
 from boardtrend.plans.trend import trend
+from boardtrend.sources.tables import read_history
 
 PROFILES = [("s", ["college", "unit"], "UTC")]
 PROFILE_SCHEMA = "source_id string, label_columns array<string>, time_zone string"
@@ -60,3 +64,15 @@ def test_equal_rows_on_a_page_stay_separate(spark):
     snaps = S.first_wins(S.observations(_hist(spark, rows), prof)).where("label = '2025-09-08 11:00'")
     got = sorted((r["unit"], r["occurrence"], r["ratio"]) for r in snaps.collect())
     assert got == [("History", 1, "2.50 : 1"), ("History", 2, "9.00 : 1"), ("Math", 1, "0.25 : 1")]
+
+
+def test_merging_broadcasts_no_keys(spark, folder, capsys):
+    rows = [{"capture_id": c, "source_id": "s", "row_order": r, "unit": "old"} for c in (1, 2) for r in (0, 0, 1)]
+    old = read_history(spark, folder(observation_history=rows))
+    feed, pages = (old.withColumns({"unit": F.lit(name), "capture_id": F.col("capture_id") + more}) for name, more in (("feed", 1), ("page", 2)))
+    merged = upsert(old, feed, pages)
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and plan.count("Exchange") == 1
+    found = sorted((row["capture_id"], row["row_order"], row["unit"]) for row in merged.collect())
+    assert found == [(c, r, unit) for c, unit in ((1, "old"), (2, "old"), (3, "feed"), (4, "page")) for r in (0, 1)]

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from boardtrend.session import prepare
+from boardtrend.session import once, prepare
 
 
 def test_tasks_get_small_shares_of_a_large_shuffle(spark):
@@ -26,3 +26,11 @@ def test_python_workers_get_a_few_megabytes_at_once(spark):
     found = pages.mapInArrow(sizes, "pages long, size long").collect()
     assert sum(batch["pages"] for batch in found) == 640
     assert max(batch["size"] for batch in found) < 5 * 2**20
+
+
+def test_duplicates_are_removed_without_sorting_whole_files(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 10 as key", "string(id % 10) as text")
+    assert sorted(once(rows, "key").collect()) == [(n, str(n)) for n in range(10)]
+    once(rows, "key").explain()
+    before_dealing = capsys.readouterr().out.split("Exchange")[-1]
+    assert "Sort" not in before_dealing
