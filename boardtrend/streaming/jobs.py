@@ -25,7 +25,7 @@ from boardtrend.operators import records as R
 from boardtrend.operators import series as S
 from boardtrend.plans.history import parsed_records, upsert
 from boardtrend.plans.operations import capture_status, usable_captures
-from boardtrend.session import prepare, stored, work_path
+from boardtrend.session import once, prepare, stored, work_path
 from boardtrend.sources import sinks, versions
 from boardtrend.sources.tables import (
     CAPTURES_SCHEMA,
@@ -81,7 +81,7 @@ def quarantine_stream(spark: SparkSession, base_dir: str, trigger: dict | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         status = capture_status(batch, profiles).persist()
         ok = batch.join(status.where(F.col("status") == "ok").select("capture_id"), "capture_id", "left_semi")
-        ok = ok.dropDuplicates(["capture_id"]).withColumn("capture_date", F.to_date("captured_at"))
+        ok = once(ok, "capture_id").withColumn("capture_date", F.to_date("captured_at"))
         sinks.append_new_keys(spark, ok, store, ["capture_id"], partition_by="capture_date")
         sinks.append_new_keys(spark, status.where(F.col("status") != "ok"), quarantine, ["capture_id"])
         status.unpersist()
@@ -160,9 +160,9 @@ def row_feed_records(spark: SparkSession, base_dir: str, job: str, trigger: dict
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = sinks.try_read(spark, staged, ROW_CELLS_SCHEMA)
-        fresh = batch.dropDuplicates(["capture_id", "row_idx"])
+        fresh = once(batch, "capture_id", "row_idx")
         if before is not None:
-            fresh = fresh.join(before.select("capture_id", "row_idx"), ["capture_id", "row_idx"], "left_anti")
+            fresh = fresh.join(before.select("capture_id", "row_idx").hint("merge"), ["capture_id", "row_idx"], "left_anti")
         sinks.append_rows(fresh, staged)
         touched = batch.select("capture_id").distinct()  # also what a stopped run has staged already
         rows = spark.read.schema(ROW_CELLS_SCHEMA).parquet(staged).join(touched, "capture_id", "left_semi")
@@ -275,5 +275,5 @@ def live_ratio_stream(spark: SparkSession, base_dir: str, trigger: dict | None =
     prepare(spark)
     feed = row_feed_records(spark, base_dir, "live-rows", trigger)
     pages = page_records(spark, base_dir, "live-pages", trigger)
-    season = stored_history(spark, upsert(upsert(read_history(spark, base_dir), feed), pages), base_dir, "live-rows")
+    season = stored_history(spark, upsert(read_history(spark, base_dir), feed, pages), base_dir, "live-rows")
     return S.latest_per_series(S.first_wins(S.observations(season, read_profiles(spark, base_dir))))
