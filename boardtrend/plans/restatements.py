@@ -66,6 +66,6 @@ def report_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     profiles, key = read_profiles(spark, base_dir), ["capture_id", "row_order"]
     observed = S.observations(season_history(spark, base_dir), profiles)
-    saved = read_history(spark, base_dir).select(*key, F.lit(True).alias("saved")).distinct()
+    saved = read_history(spark, base_dir).select(*key, F.lit(True).alias("saved")).distinct().hint("merge")  # too many to broadcast
     observed = observed.join(saved, key, "left").join(arrival_times(spark, base_dir), "capture_id", "left")
     return restatements(observed.withColumn("known_at", F.when(F.col("saved"), F.col("captured_at")).otherwise(F.col("known_at"))), profiles)
